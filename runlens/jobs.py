@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import insights as I
+from .operators import mappings as M
+from .operators import reports as R
 from .operators import tables as T
 from .operators.normalize import normalize_events as _normalize_events
 from .sources import tables as S
@@ -79,3 +81,63 @@ def pack_asc_win_rate(spark: SparkSession, data_dir: str, min_runs: int = 1) ->
 
 def expansion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.expansion_rate(runs_table(spark, data_dir))
+
+
+# -------------------------------------------------------------- lookups ---
+
+
+def card_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.card_mappings(S.pack_cards(spark, data_dir), S.card_rarity(spark, data_dir))
+
+
+def card_pack_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.card_pack_conflicts(S.pack_cards(spark, data_dir))
+
+
+def unmapped_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.unmapped_cards(cards_table(spark, data_dir), card_mappings(spark, data_dir))
+
+
+# -------------------------------------------------------------- reports ---
+
+def report_win_by_asc(spark: SparkSession, data_dir: str, min_runs: int = 100,
+                      include_overall: bool = True) -> DataFrame:
+    return R.report_win_by_asc(win_rate_by_asc(spark, data_dir), min_runs, include_overall)
+
+
+def report_median_deck(spark: SparkSession, data_dir: str, min_runs: int = 100) -> DataFrame:
+    return R.report_median_deck(median_deck_size_by_asc(spark, data_dir), min_runs)
+
+
+def report_pack_pick(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.report_pack_pick(pack_pick_rate(spark, data_dir))
+
+
+def report_pack_win(spark: SparkSession, data_dir: str, min_runs: int = 1) -> DataFrame:
+    return R.report_pack_win(pack_win_rate(spark, data_dir, min_runs))
+
+
+def report_card_pick(spark: SparkSession, data_dir: str, min_seen: int = 1) -> DataFrame:
+    return R.report_card_pick(card_pick_rate(spark, data_dir, min_seen),
+                              card_mappings(spark, data_dir))
+
+
+def report_card_win(spark: SparkSession, data_dir: str, min_decks: int = 1) -> DataFrame:
+    return R.report_card_win(card_win_rate(spark, data_dir, min_decks),
+                             card_mappings(spark, data_dir))
+
+
+def report_pack_asc(spark: SparkSession, data_dir: str, min_runs: int = 1) -> DataFrame:
+    return R.report_pack_asc(pack_asc_win_rate(spark, data_dir, min_runs))
+
+
+def report_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.report_expansion(expansion_rate(spark, data_dir))
+
+
+def pack_asc_vs_overall(spark: SparkSession, data_dir: str, min_runs: int = 1) -> DataFrame:
+    return R.pack_asc_vs_overall(report_pack_asc(spark, data_dir, min_runs))
+
+
+def hide_foreign_packs(spark: SparkSession, data_dir: str, min_runs: int = 1) -> DataFrame:
+    return R.hide_foreign_packs(report_pack_win(spark, data_dir, min_runs))
