@@ -6,12 +6,18 @@ summary). These are the entry points a scheduler or notebook calls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import insights as I
 from .operators import mappings as M
 from .operators import reports as R
 from .operators import tables as T
 from .operators.normalize import normalize_events as _normalize_events
+from .plans import cleaning as Cl
+from .plans import loading as Ld
+from .session import scratch_path
+from .sources import ledger as L
+from .sources import manifest as Mf
 from .sources import tables as S
 
 
@@ -141,3 +147,111 @@ def pack_asc_vs_overall(spark: SparkSession, data_dir: str, min_runs: int = 1) -
 
 def hide_foreign_packs(spark: SparkSession, data_dir: str, min_runs: int = 1) -> DataFrame:
     return R.hide_foreign_packs(report_pack_win(spark, data_dir, min_runs))
+
+
+# ------------------------------------------------- files, ledgers, scans ---
+
+def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Mf.file_manifest(S.log_files(spark, data_dir))
+
+
+def scan_run_logs(spark: SparkSession, data_dir: str, paths=None) -> DataFrame:
+    return Mf.scan_run_logs(S.run_lines(spark, data_dir), paths)
+
+
+def changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.changed_files(S.log_files(spark, data_dir), S.load_ledger(spark, data_dir))
+
+
+def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load ledger after recording the changed files, written as a new
+    snapshot below the checkpoint folder and read back."""
+    ledger = S.load_ledger(spark, data_dir)
+    changed = L.changed_files(S.log_files(spark, data_dir), ledger)
+    ledger_dir = scratch_path(spark, "ledger")
+    L.write_ledger(ledger, ledger_dir)
+    L.write_ledger(L.upsert(L.read_ledger(spark, ledger_dir), changed), ledger_dir)
+    return L.read_ledger(spark, ledger_dir)
+
+
+def stale_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.stale_entries(S.log_files(spark, data_dir), S.load_ledger(spark, data_dir))
+
+
+# ------------------------------------------------------------- cleaning ---
+
+def clean_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a cleaning pass (outputs and ledger below the checkpoint folder)
+    and return the verdict per line, read back from what was written."""
+    root = scratch_path(spark, "clean")
+    ledger_dir = f"{root}/_ledger"
+    L.write_ledger(S.clean_ledger(spark, data_dir), ledger_dir)
+    out = Cl.run_cleaning(S.run_lines(spark, data_dir), S.log_files(spark, data_dir),
+                          ledger_dir, root)
+    kept = spark.read.parquet(out.cleaned).select(
+        "line_id", "path", F.lit(True).alias("kept"), "clean_text")
+    rejected = spark.read.parquet(out.quarantine).select(
+        "line_id", "path", F.lit(False).alias("kept"), F.lit(None).cast("string").alias("clean_text"))
+    return kept.unionByName(rejected)
+
+
+def clean_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Cl.clean_stats(S.run_lines(spark, data_dir), S.log_files(spark, data_dir),
+                          S.clean_ledger(spark, data_dir))
+
+
+# ---------------------------------------------------------------- loads ---
+
+def _files_loaded(spark: SparkSession, n: int) -> DataFrame:
+    return spark.createDataFrame([(int(n),)], "files_loaded bigint")
+
+
+def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Ld.Warehouse(scratch_path(spark, "warehouse"))
+    n = Ld.full_load(S.run_lines(spark, data_dir), S.log_files(spark, data_dir), wh)
+    return _files_loaded(spark, n)
+
+
+def _seeded(spark: SparkSession, data_dir: str) -> Ld.Warehouse:
+    wh = Ld.Warehouse(scratch_path(spark, "warehouse"))
+    Ld.seed(S.run_lines(spark, data_dir), S.log_files(spark, data_dir),
+            S.load_ledger(spark, data_dir), wh)
+    return wh
+
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the warehouse the previous load left (files matching the load
+    ledger), load the new or changed files month by month."""
+    wh = _seeded(spark, data_dir)
+    n = Ld.incremental_load(S.run_lines(spark, data_dir), S.log_files(spark, data_dir), wh)
+    return _files_loaded(spark, n)
+
+
+def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _seeded(spark, data_dir)
+    n = Ld.incremental_load(S.run_lines(spark, data_dir), S.log_files(spark, data_dir), wh,
+                            mode="append")
+    return _files_loaded(spark, n)
+
+
+def load_restart(spark: SparkSession, data_dir: str, stop_after: str = "packs_present") -> DataFrame:
+    """Stop an incremental load after some tables are written (before the
+    ledger), run it again, and report every table's row count."""
+    wh = _seeded(spark, data_dir)
+    lines, files = S.run_lines(spark, data_dir), S.log_files(spark, data_dir)
+    try:
+        Ld.incremental_load(lines, files, wh, stop_after=stop_after)
+    except Ld.LoadStopped:
+        pass
+    Ld.incremental_load(lines, files, wh)
+    return Ld.table_counts(spark, wh)
+
+
+def rebuild_months(spark: SparkSession, data_dir: str, months=None) -> DataFrame:
+    """Rebuild the listed months (default: every month of the file listing)
+    of a warehouse seeded from the load ledger."""
+    wh = _seeded(spark, data_dir)
+    files = S.log_files(spark, data_dir)
+    if months is None:
+        months = Ld.affected_months(Mf.file_manifest(files))
+    return Ld.rebuild_months(S.run_lines(spark, data_dir), files, wh, months)
