@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .operators import analytics as A
 from .operators import insights as I
 from .operators import mappings as M
 from .operators import reports as R
+from .operators import quality as Q
 from .operators import tables as T
 from .operators.normalize import normalize_events as _normalize_events
+from .operators.normalize import normalize_values, run_values
 from .plans import cleaning as Cl
 from .plans import loading as Ld
 from .session import scratch_path
@@ -255,3 +258,88 @@ def rebuild_months(spark: SparkSession, data_dir: str, months=None) -> DataFrame
     if months is None:
         months = Ld.affected_months(Mf.file_manifest(files))
     return Ld.rebuild_months(S.run_lines(spark, data_dir), files, wh, months)
+
+
+# ------------------------------------------------------------- analyses ---
+
+def _events_with_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize_values(run_values(S.run_lines(spark, data_dir)), extra=("path",))
+
+
+def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.monthly_volume(S.run_lines(spark, data_dir), S.log_files(spark, data_dir))
+
+
+def duplicate_play_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.duplicate_play_ids(_events_with_path(spark, data_dir))
+
+
+def late_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.late_runs(_events_with_path(spark, data_dir))
+
+
+def host_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.host_activity(runs_table(spark, data_dir))
+
+
+def field_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.field_type_violations(S.run_lines(spark, data_dir))
+
+
+def win_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.win_rate_by_month(runs_table(spark, data_dir))
+
+
+def win_rate_by_character(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.win_rate_by_character(runs_table(spark, data_dir))
+
+
+def win_rate_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.win_rate_by_version(runs_table(spark, data_dir))
+
+
+def hat_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.hat_win_rate(runs_table(spark, data_dir))
+
+
+def expansion_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.expansion_win_rate(runs_table(spark, data_dir))
+
+
+def killer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.killer_counts(runs_table(spark, data_dir))
+
+
+def floor_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.floor_distribution(runs_table(spark, data_dir))
+
+
+def card_upgrade_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.card_upgrade_levels(master_deck_table(spark, data_dir))
+
+
+def deck_size_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.deck_size_by_outcome(runs_table(spark, data_dir))
+
+
+def card_pick_rate_by_asc(spark: SparkSession, data_dir: str, min_seen: int = 1) -> DataFrame:
+    ev = events(spark, data_dir)
+    return A.card_pick_rate_by_asc(T.cards(ev), T.runs(ev), min_seen)
+
+
+def card_pick_vs_win(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = events(spark, data_dir)
+    return A.card_pick_vs_win(T.cards(ev), T.runs(ev))
+
+
+def pack_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.pack_head_to_head(events(spark, data_dir))
+
+
+def card_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.card_head_to_head(events(spark, data_dir))
+
+
+def pack_pair_win_rate(spark: SparkSession, data_dir: str, min_runs: int = 100) -> DataFrame:
+    ev = events(spark, data_dir)
+    return A.pack_pair_win_rate(T.packs_present(ev), T.runs(ev), min_runs)

@@ -78,3 +78,17 @@ WITH cp AS (SELECT DISTINCT p.pack, p.pos, unnest(p.cards) AS card_id FROM pack_
 SELECT card_id, COUNT(*) AS packs, arg_max(pack, pos) AS kept_pack,
        list(pack ORDER BY pos) AS all_packs
 FROM cp GROUP BY card_id HAVING COUNT(*) >= 2"""
+
+
+def _unmapped_sql() -> str:
+    from .tables import with_tables_sql
+    return with_tables_sql(f"""
+, m AS ({CARD_MAPPINGS_SQL.replace('WITH cp AS', 'WITH cp2 AS').replace('FROM cp ', 'FROM cp2 ')})
+SELECT card_id, COUNT(*) FILTER (WHERE context = 'choice') AS offers,
+       COUNT(*) FILTER (WHERE context = 'final') AS finals
+FROM cards WHERE card_id IS NULL OR card_id NOT IN (
+  SELECT card_id FROM m WHERE pack IS NOT NULL AND pack <> '')
+GROUP BY card_id""")
+
+
+UNMAPPED_CARDS_SQL = _unmapped_sql()

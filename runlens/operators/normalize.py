@@ -41,7 +41,8 @@ def path_month(path="path"):
 def path_date(path="path"):
     """The ``YYYY/MM/DD`` day of a log file path as a date."""
     col = F.col(path) if isinstance(path, str) else path
-    return F.try_make_date(path_part(col, 2), path_part(col, 3), path_part(col, 4))
+    text = F.format_string("%04d-%02d-%02d", path_part(col, 2), path_part(col, 3), path_part(col, 4))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -220,8 +221,9 @@ WITH stripped_lines AS (
          CASE WHEN json_type(s, '$.event.card_choices') = 'ARRAY' THEN
            json_transform(json_extract(s, '$.event.card_choices'), '{_CHOICES_SHAPE}') END AS card_choices,
          CASE WHEN json_type(s, '$.event.master_deck') = 'ARRAY' THEN
-           json_transform(json_extract(s, '$.event.master_deck'), '["VARCHAR"]') END AS master_deck
+           json_transform(json_extract(s, '$.event.master_deck'), '["VARCHAR"]') END AS master_deck,
+         path AS src_path
   FROM run_line_values
 )"""
 
-NORMALIZE_EVENTS_SQL = RUN_EVENTS_SQL + "\nSELECT * FROM events"
+NORMALIZE_EVENTS_SQL = RUN_EVENTS_SQL + "\nSELECT " + ", ".join(EVENT_COLUMNS) + " FROM events"

@@ -106,3 +106,25 @@ def run_cleaning(lines: DataFrame, files: DataFrame, ledger_dir: str, out_dir: s
      .write.mode("overwrite").partitionBy("kept").parquet(lines_path))
     ledger_path = L.write_ledger(L.upsert(ledger, todo), ledger_dir)
     return CleanOutput(f"{lines_path}/kept=true", f"{lines_path}/kept=false", ledger_path)
+
+
+def _clean_stats_sql() -> str:
+    from ..operators.normalize import RUN_EVENTS_SQL
+    return RUN_EVENTS_SQL + """,
+marked AS (
+  SELECT f.path, c.path IS NOT NULL AS clean
+  FROM log_files f LEFT JOIN clean_ledger c ON f.path = c.path AND f.size = c.size AND f.mtime = c.mtime),
+per_file AS (
+  SELECT m.path, COUNT(l.line_id) FILTER (WHERE l.valid) AS kept,
+         COUNT(l.line_id) FILTER (WHERE NOT l.valid) AS rejected
+  FROM marked m LEFT JOIN checked_lines l ON l.path = m.path AND NOT l.blank
+  WHERE NOT m.clean GROUP BY m.path)
+SELECT path, kept, rejected, CAST(NULL AS BIGINT) AS skipped_files FROM per_file
+UNION ALL
+SELECT NULL, (SELECT COALESCE(SUM(kept), 0) FROM per_file)::BIGINT,
+       (SELECT COALESCE(SUM(rejected), 0) FROM per_file)::BIGINT,
+       (SELECT COUNT(*) FROM marked WHERE clean)::BIGINT"""
+
+
+# Reference SQL (DuckDB) for the per-file cleaning counts.
+CLEAN_STATS_SQL = _clean_stats_sql()

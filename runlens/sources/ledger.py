@@ -64,3 +64,18 @@ def upsert(ledger: DataFrame, done: DataFrame) -> DataFrame:
 def stale_entries(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ledger rows whose path string equals no listed path."""
     return ledger.join(files.select("path"), "path", "left_anti").select("path", "size", "mtime")
+
+
+# Reference SQL (DuckDB) over the listing and the load ledger.
+CHANGED_FILES_SQL = """
+SELECT f.path, f.size, f.mtime, CASE WHEN l.path IS NULL THEN 'new' ELSE 'changed' END AS reason
+FROM log_files f LEFT JOIN load_ledger l ON f.path = l.path
+WHERE l.path IS NULL OR l.size <> f.size OR l.mtime <> f.mtime"""
+
+LEDGER_UPSERT_SQL = f"""
+WITH changed AS ({CHANGED_FILES_SQL})
+SELECT path, size, mtime FROM load_ledger WHERE path NOT IN (SELECT path FROM changed)
+UNION ALL SELECT path, size, mtime FROM changed"""
+
+STALE_LEDGER_ENTRIES_SQL = """
+SELECT path, size, mtime FROM load_ledger WHERE path NOT IN (SELECT path FROM log_files)"""
