@@ -22,6 +22,7 @@ from .session import scratch_path
 from .sources import ledger as L
 from .sources import manifest as Mf
 from .sources import tables as S
+from .streaming import runs_stream as St
 
 
 # ---------------------------------------------------------------- events ---
@@ -343,3 +344,48 @@ def card_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_pair_win_rate(spark: SparkSession, data_dir: str, min_runs: int = 100) -> DataFrame:
     ev = events(spark, data_dir)
     return A.pack_pair_win_rate(T.packs_present(ev), T.runs(ev), min_runs)
+
+
+# ------------------------------------------------------------- streaming ---
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_path(spark, name)
+    return f"{root}/out", f"{root}/_checkpoint"
+
+
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return St.read_line_stream(spark, data_dir, file_glob="run_lines.parquet")
+
+
+def stream_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream run lines into a year/month-partitioned runs sink, with the
+    non-run lines routed to a quarantine sink; returns the runs sink."""
+    out, ckpt = _stream_dirs(spark, "stream-runs")
+    lines = _line_stream(spark, data_dir)
+    St.run_available(St.load_runs(lines, f"{out}/runs", f"{ckpt}/runs"))
+    St.run_available(St.quarantine_lines(lines, f"{out}/quarantine", f"{ckpt}/quarantine"))
+    return spark.read.schema(Ld.TABLE_SCHEMAS["runs"]).parquet(f"{out}/runs").select(*T.RUNS_COLUMNS)
+
+
+def stream_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-quarantine")
+    St.run_available(St.quarantine_lines(_line_stream(spark, data_dir), out, ckpt))
+    return spark.read.schema("line_id bigint, path string, text string").parquet(out)
+
+
+def stream_win_rate_by_asc(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-win-rate")
+    St.run_available(St.win_rate_by_asc(_line_stream(spark, data_dir), out, ckpt))
+    return spark.read.parquet(out)
+
+
+def stream_card_pick_rate(spark: SparkSession, data_dir: str, min_seen: int = 200) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-card-pick")
+    St.run_available(St.card_pick_rate(_line_stream(spark, data_dir), out, ckpt, min_seen))
+    return spark.read.parquet(out)
+
+
+def stream_daily_runs(spark: SparkSession, data_dir: str, allowed_days: int = 7) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-daily")
+    St.run_available(St.daily_runs(_line_stream(spark, data_dir), out, ckpt, allowed_days))
+    return spark.read.parquet(out)
