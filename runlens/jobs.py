@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import analytics as A
+from .operators import approx as Ax
 from .operators import insights as I
 from .operators import mappings as M
 from .operators import reports as R
@@ -18,6 +19,7 @@ from .operators.normalize import normalize_events as _normalize_events
 from .operators.normalize import normalize_values, run_values
 from .plans import cleaning as Cl
 from .plans import loading as Ld
+from .plans import publishing as P
 from .session import scratch_path
 from .sources import ledger as L
 from .sources import manifest as Mf
@@ -389,3 +391,49 @@ def stream_daily_runs(spark: SparkSession, data_dir: str, allowed_days: int = 7)
     out, ckpt = _stream_dirs(spark, "stream-daily")
     St.run_available(St.daily_runs(_line_stream(spark, data_dir), out, ckpt, allowed_days))
     return spark.read.parquet(out)
+
+
+# ------------------------------------------------------------- publishing ---
+
+def _warehouse_reports(spark: SparkSession, data_dir: str, min_support: int,
+                       include_overall: bool) -> dict[str, DataFrame]:
+    """Load the logs into a warehouse below the checkpoint folder (one parse
+    of the lines) and build the eight reports from its tables."""
+    wh = Ld.Warehouse(scratch_path(spark, "warehouse"))
+    Ld.full_load(S.run_lines(spark, data_dir), S.log_files(spark, data_dir), wh)
+    t = {name: Ld.read_table(spark, wh, name) for name in T.TABLE_NAMES}
+    return P.build_reports(t["runs"], t["packs_present"], t["pack_choices"], t["cards"],
+                           card_mappings(spark, data_dir), min_support, include_overall)
+
+
+def publish_reports(spark: SparkSession, data_dir: str, min_support: int = 1,
+                    include_overall: bool = True) -> DataFrame:
+    """Publish all eight reports below the checkpoint folder; returns the
+    number of rows written per title."""
+    reports = _warehouse_reports(spark, data_dir, min_support, include_overall)
+    return P.publish(spark, reports, scratch_path(spark, "reports"))
+
+
+def preview_reports(spark: SparkSession, data_dir: str, min_support: int = 1,
+                    include_overall: bool = True) -> DataFrame:
+    """Dry run of publish_reports: row counts and first ten rows, nothing
+    published."""
+    return P.preview(_warehouse_reports(spark, data_dir, min_support, include_overall))
+
+
+# ---------------------------------------------------------- approximations ---
+
+def approx_median_deck_size_by_asc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Ax.approx_median_deck_size_by_asc(runs_table(spark, data_dir))
+
+
+def approx_distinct_hosts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Ax.approx_distinct_hosts_by_month(runs_table(spark, data_dir))
+
+
+def approx_playtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Ax.approx_playtime_quantiles(runs_table(spark, data_dir))
+
+
+def approx_top_final_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Ax.approx_top_final_cards(cards_table(spark, data_dir))
