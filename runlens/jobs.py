@@ -12,8 +12,10 @@ from .operators import analytics as A
 from .operators import approx as Ax
 from .operators import insights as I
 from .operators import mappings as M
+from .operators import model as Mo
 from .operators import reports as R
 from .operators import quality as Q
+from .operators import ratings as Rt
 from .operators import tables as T
 from .operators.normalize import normalize_events as _normalize_events
 from .operators.normalize import normalize_values, run_values
@@ -437,3 +439,19 @@ def approx_playtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_final_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return Ax.approx_top_final_cards(cards_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- models ---
+
+def card_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Rt.card_strength_ratings(card_head_to_head(spark, data_dir))
+
+
+def pack_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Rt.pack_strength_ratings(pack_head_to_head(spark, data_dir))
+
+
+def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win probability of every run from the scoring month on, from a model
+    trained on the earlier runs."""
+    return Mo.win_probability_model(events(spark, data_dir))
