@@ -24,11 +24,11 @@ def field(value: Column, path: str) -> Column:
     return F.try_variant_get(value, "$.v" + path, "variant")
 
 
-def kind(x: Column) -> Column:
+def kind(x: Column, schema: Column | None = None) -> Column:
     """JSON kind of a variant field: missing, null, boolean, integer (written
     without decimal point or exponent), decimal (written with one), string,
-    array or object."""
-    s = F.schema_of_variant(x)
+    array or object. ``schema`` may pass a precomputed ``schema_of_variant``."""
+    s = F.schema_of_variant(x) if schema is None else schema
     return (F.when(x.isNull(), F.lit("missing"))
             .when(s == "VOID", F.lit("null"))
             .when(s == "BOOLEAN", F.lit("boolean"))

@@ -34,8 +34,11 @@ def is_blank(text) -> Column:
 
 
 def strip_space(text) -> Column:
-    """The line without leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(text), _EDGE_SPACE, "")
+    """The line without leading and trailing Unicode white space. The regex
+    runs only for lines whose first or last character is white space."""
+    t = _col(text)
+    edge = F.concat(F.substring(t, 1, 1), F.substring(t, -1, 1))
+    return F.when(edge.rlike(r"(?U)\s"), F.regexp_replace(t, _EDGE_SPACE, "")).otherwise(t)
 
 
 def wrapped_value(stripped) -> Column:

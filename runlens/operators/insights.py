@@ -28,11 +28,20 @@ def rate(successes: str, total: str) -> F.Column:
 
 def outcomes_by_play(runs: DataFrame, by_level: bool = False) -> DataFrame:
     """Run and win counts per non-NULL play_id (and level): the runs side of
-    every child-to-runs pairing, with one row per key."""
+    every child-to-runs pairing, with one row per key.
+
+    The result is materialised with ``checkpoint()`` (a table in the shared
+    checkpoint folder). Joins then read it straight from a shuffle, so
+    adaptive execution can split the partition of a hot play_id (such as
+    the empty id many clients send) across several tasks.
+    """
+    from ..session import checkpoint_root
+    checkpoint_root(runs.sparkSession)
     keys = ["play_id", "ascension_level"] if by_level else ["play_id"]
     return (runs.where(F.col("play_id").isNotNull())
             .groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("n_runs"), F.sum(_win()).alias("n_wins")))
+            .agg(F.count(F.lit(1)).alias("n_runs"), F.sum(_win()).alias("n_wins"))
+            .checkpoint())
 
 
 def win_rate_by_asc(runs: DataFrame) -> DataFrame:

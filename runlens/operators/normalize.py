@@ -89,7 +89,10 @@ def normalize_values(values: DataFrame, extra=()) -> DataFrame:
     fields = values.select(*extra, "line_id", "path", "v",
                            *[C.field(v, p).alias(f"f_{n}") for n, p in paths.items()])
     typed = ["victory", "ascension_level", "expansion_enabled", "playtime", "floor_reached", "time"]
-    kinds = fields.select("*", *[C.kind(F.col(f"f_{n}")).alias(f"k_{n}") for n in typed])
+    schemas = fields.select("*", *[F.schema_of_variant(F.col(f"f_{n}")).alias(f"t_{n}")
+                                   for n in typed])
+    kinds = schemas.select(*fields.columns,
+                           *[C.kind(F.col(f"f_{n}"), F.col(f"t_{n}")).alias(f"k_{n}") for n in typed])
     f = {n: F.col(f"f_{n}") for n in paths}
     k = {n: F.col(f"k_{n}") for n in typed}
     return kinds.select(

@@ -49,19 +49,27 @@ def packs_present(events: DataFrame) -> DataFrame:
             .where(F.col("pack") != ""))
 
 
+def _list(col) -> F.Column:
+    """An array column with NULL read as empty (concat and flatten would
+    otherwise turn the whole result NULL)."""
+    return F.coalesce(col, F.array())
+
+
 def pack_choices(events: DataFrame) -> DataFrame:
     """Per pack choice one row (picked, NULL) plus one row (NULL, x) per
     declined pack. Values are kept exactly; a choice without a pick gives
-    (NULL, NULL)."""
-    choice = (events
-              .select("play_id", "year", "month", F.explode("pack_choices").alias("c")))
-    picked_rows = choice.select("play_id", "year", "month",
-                                F.col("c.picked").alias("picked_pack"),
-                                F.lit(None).cast("string").alias("not_picked_pack"))
-    declined_rows = choice.select("play_id", "year", "month",
-                                  F.lit(None).cast("string").alias("picked_pack"),
-                                  F.explode("c.not_picked").alias("not_picked_pack"))
-    return picked_rows.unionByName(declined_rows)
+    (NULL, NULL). Built by a single explode per run, so the events are read
+    once."""
+    row = "struct<picked_pack:string,not_picked_pack:string>"
+    choices = _list(F.col("pack_choices"))
+    picked = F.transform(choices, lambda c: F.struct(
+        c["picked"].alias("picked_pack"), F.lit(None).cast("string").alias("not_picked_pack")))
+    declined = F.flatten(F.transform(choices, lambda c: F.transform(
+        _list(c["not_picked"]), lambda x: F.struct(
+            F.lit(None).cast("string").alias("picked_pack"), x.alias("not_picked_pack")))))
+    rows = F.concat(picked.cast(f"array<{row}>"), declined.cast(f"array<{row}>"))
+    return (events.select("play_id", "year", "month", F.explode(rows).alias("r"))
+            .select("play_id", "year", "month", "r.picked_pack", "r.not_picked_pack"))
 
 
 def cards(events: DataFrame) -> DataFrame:
@@ -69,21 +77,24 @@ def cards(events: DataFrame) -> DataFrame:
 
     ``choice``/true: picks that name a card; ``choice``/false: every declined
     card, skipped rewards included; ``final``/NULL: every final-deck copy.
+    All three kinds come from one explode per run, so the events are read
+    once.
     """
-    choice = events.select("play_id", "year", "month", F.explode("card_choices").alias("c"))
-    picked = (choice.where(is_card_pick(F.col("c.picked")))
-              .select("play_id", "year", "month", F.lit("choice").alias("context"),
-                      base_card_id("c.picked").alias("card_id"), F.lit(True).alias("picked")))
-    declined = (choice
-                .select("play_id", "year", "month", F.explode("c.not_picked").alias("_c"))
-                .select("play_id", "year", "month", F.lit("choice").alias("context"),
-                        base_card_id("_c").alias("card_id"), F.lit(False).alias("picked")))
-    final = (events
-             .select("play_id", "year", "month", F.explode("master_deck").alias("_c"))
-             .select("play_id", "year", "month", F.lit("final").alias("context"),
-                     base_card_id("_c").alias("card_id"),
-                     F.lit(None).cast("boolean").alias("picked")))
-    return picked.unionByName(declined).unionByName(final)
+    row = "struct<context:string,card_id:string,picked:boolean>"
+    choices = _list(F.col("card_choices"))
+    picked = F.transform(F.filter(choices, lambda c: is_card_pick(c["picked"])), lambda c: F.struct(
+        F.lit("choice").alias("context"), c["picked"].alias("card_id"), F.lit(True).alias("picked")))
+    declined = F.flatten(F.transform(choices, lambda c: F.transform(
+        _list(c["not_picked"]), lambda x: F.struct(
+            F.lit("choice").alias("context"), x.alias("card_id"), F.lit(False).alias("picked")))))
+    final = F.transform(_list(F.col("master_deck")), lambda x: F.struct(
+        F.lit("final").alias("context"), x.alias("card_id"),
+        F.lit(None).cast("boolean").alias("picked")))
+    rows = F.concat(picked.cast(f"array<{row}>"), declined.cast(f"array<{row}>"),
+                    final.cast(f"array<{row}>"))
+    return (events.select("play_id", "year", "month", F.explode(rows).alias("r"))
+            .select("play_id", "year", "month", "r.context",
+                    base_card_id("r.card_id").alias("card_id"), "r.picked"))
 
 
 BUILDERS = {

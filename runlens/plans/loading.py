@@ -106,6 +106,19 @@ def _write_outputs(stage: DataFrame, wh: Warehouse, mode: str, months=None,
                                     F.col("raw_text").alias("text"),
                                     "year", "month"))
     spark = stage.sparkSession
+    empty_months = {}
+    if mode == "replace":
+        # Months that a table will have no rows for must be emptied
+        # explicitly; find them for all outputs in one job (a handful of
+        # (table, year, month) rows at most).
+        present = None
+        for name in OUTPUTS:
+            part = frames[name].select(F.lit(name).alias("t"), "year", "month").distinct()
+            present = part if present is None else present.unionByName(part)
+        seen = {(r[0], r[1], r[2]) for r in present.collect()}
+        for name in OUTPUTS:
+            empty_months[name] = sorted((y, m) for y, m in set(months)
+                                        if (name, y, m) not in seen)
     for name in OUTPUTS:
         cols = [c.split()[0] for c in TABLE_SCHEMAS[name].split(", ")]
         df = frames[name].select(*cols).hint("rebalance", "year", "month")
@@ -117,11 +130,11 @@ def _write_outputs(stage: DataFrame, wh: Warehouse, mode: str, months=None,
         else:
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                 .parquet(wh.table(name))
-            written = {(r[0], r[1]) for r in frames[name].select("year", "month").distinct().collect()}
-            empty = spark.createDataFrame([], ", ".join(TABLE_SCHEMAS[name].split(", ")[:-2]))
-            for year, month in sorted(set(months) - written):
-                empty.write.mode("overwrite").parquet(
-                    f"{wh.table(name)}/year={year}/month={month}")
+            if empty_months[name]:
+                empty = spark.createDataFrame([], ", ".join(TABLE_SCHEMAS[name].split(", ")[:-2]))
+                for year, month in empty_months[name]:
+                    empty.write.mode("overwrite").parquet(
+                        f"{wh.table(name)}/year={year}/month={month}")
         if stop_after == name:
             raise LoadStopped(f"stopped after writing {name}")
 

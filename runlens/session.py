@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and spark.sparkContext.master.startswith("local"):
+            # A single-machine session (laptop, tests) has no shared folder;
+            # a local scratch folder is the shared folder there.
+            root = tempfile.mkdtemp(prefix="runlens-")
         if root:
             spark.sparkContext.setCheckpointDir(root)
     if not root:

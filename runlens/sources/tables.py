@@ -44,8 +44,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has task
+    slots (a few large row groups) over all slots before per-line parsing.
+    Large inputs already split into many partitions and are left alone."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def run_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "run_lines")
+    """Raw log lines, spread over the available task slots."""
+    return spread(read_table(spark, data_dir, "run_lines"))
 
 
 def log_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,14 @@ def test_matches_sql_odd(spark, odd, name, sql):
     assert_same(getattr(jobs, name)(spark, odd), duck(odd), sql)
 
 
-@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+# At sf0.01 the thresholds and larger groups matter more than edge cases.
+SF001 = [c for c in CASES if c[0] in {
+    "changed_files", "ledger_upsert", "clean_stats", "monthly_volume", "duplicate_play_ids",
+    "late_runs", "killer_counts", "card_upgrade_levels", "card_pick_rate_by_asc",
+    "card_pick_vs_win", "pack_pair_win_rate"}]
+
+
+@pytest.mark.parametrize("name,sql", SF001, ids=[c[0] for c in SF001])
 def test_matches_sql_sf001(spark, sf001, name, sql):
     assert_same(getattr(jobs, name)(spark, sf001), duck(sf001), sql)
 

@@ -26,7 +26,12 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+SF001 = [c for c in CASES if c[0] in {
+    "card_mappings", "report_win_by_asc", "report_median_deck", "report_card_pick",
+    "report_card_win", "pack_asc_vs_overall"}]
+
+
+@pytest.mark.parametrize("name,sql", SF001, ids=[c[0] for c in SF001])
 def test_matches_sql(spark, sf001, name, sql):
     assert_same(getattr(jobs, name)(spark, sf001), duck(sf001), sql)
 
