@@ -155,3 +155,40 @@ HOST_ACTIVITY_SQL = _sql("""
 SELECT host, COUNT(*) AS runs, COUNT(*) FILTER (WHERE victory) AS wins, MIN(ts) AS first_ts,
        MAX(ts) AS last_ts, COUNT(*)::DOUBLE / SUM(COUNT(*)) OVER () AS share
 FROM runs GROUP BY host""")
+
+
+def _field_status_sql(name: str, path: str) -> str:
+    from .normalize import _NUMERIC_KINDS, _sql_number, _sql_ts
+    k = f"json_type(s, '$.{path}')"
+    v = f"json_extract_string(s, '$.{path}')"
+    if name == "time":
+        usable, plain = f"({_sql_ts('$.' + path)}) IS NOT NULL", f"{k} IN {_NUMERIC_KINDS}"
+    elif name in _FLAGS:
+        usable = (f"({k} = 'BOOLEAN' OR ({k} = 'VARCHAR' AND lower({v}) IN ('true', 'false')) "
+                  f"OR ({k} IN {_NUMERIC_KINDS} AND TRY_CAST({v} AS DOUBLE) IN (0, 1)))")
+        plain = f"{k} = 'BOOLEAN'"
+    else:
+        n = _sql_number("$." + path)
+        usable = (f"COALESCE(NOT isnan({n}) AND abs({n}) < 2147483648 "
+                  f"AND TRY_CAST(round_even({n}, 0) AS INTEGER) IS NOT NULL, false)")
+        plain = f"{k} IN ('UBIGINT', 'BIGINT', 'HUGEINT')"
+    return (f"SELECT '{name}' AS field, CASE WHEN {k} IS NULL OR {k} = 'NULL' THEN 'missing' "
+            f"WHEN {usable} AND {plain} THEN 'ok' WHEN {usable} THEN 'coerced' "
+            f"ELSE 'unusable' END AS status FROM run_line_values")
+
+
+def _field_type_violations_sql() -> str:
+    from .normalize import RUN_EVENTS_SQL
+    parts = "\nUNION ALL\n".join(_field_status_sql(n, p[1:]) for n, p in FIELD_PATHS.items())
+    return RUN_EVENTS_SQL + f""",
+statuses AS (
+{parts})
+SELECT field, COUNT(*) FILTER (WHERE status = 'ok') AS ok,
+       COUNT(*) FILTER (WHERE status = 'missing') AS missing,
+       COUNT(*) FILTER (WHERE status = 'coerced') AS coerced,
+       COUNT(*) FILTER (WHERE status = 'unusable') AS unusable
+FROM statuses GROUP BY field"""
+
+
+# Reference SQL (DuckDB) for the per-field value kinds.
+FIELD_TYPE_VIOLATIONS_SQL = _field_type_violations_sql()
