@@ -45,6 +45,12 @@ def path_date(path="path"):
     return F.try_to_date(text, "yyyy-MM-dd")
 
 
+def utc_date(ts):
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its verdict: ``blank``; ``valid`` (exactly one strict
     JSON value); ``is_run`` (valid and an object). Columns: line_id, path,

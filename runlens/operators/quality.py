@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import coerce as C
-from .normalize import classify_lines, path_date, path_month, path_year, run_values
+from .normalize import classify_lines, path_date, path_month, path_year, run_values, utc_date
 from .tables import RUNS_COLUMNS
 
 
@@ -51,7 +51,7 @@ def late_runs(events: DataFrame) -> DataFrame:
     """Runs whose UTC day is before the day of the file holding them, with
     the lag in whole days and whether the month differs."""
     file_day = path_date("path")
-    run_day = F.to_date("ts")
+    run_day = utc_date("ts")
     return (events.where(F.col("ts").isNotNull())
             .select("line_id", "path", "ts", file_day.alias("_fd"), run_day.alias("_rd"))
             .where(F.col("_rd") < F.col("_fd"))

@@ -48,10 +48,13 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the session has task
     slots (a few large row groups) over all slots before per-line parsing.
     Large inputs already split into many partitions and are left alone."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) plan splits remotely.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def run_lines(spark: SparkSession, data_dir: str) -> DataFrame:

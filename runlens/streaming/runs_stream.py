@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.json import is_blank
 from ..operators.insights import rate
 from ..operators.normalize import (classify_lines, normalize_events, normalize_values,
-                                   path_date, run_values)
+                                   path_date, run_values, utc_date)
 from ..operators.tables import cards as cards_rows
 from ..operators.tables import runs as runs_rows
 from ..sources.tables import RUN_LINES_SCHEMA
@@ -110,7 +110,7 @@ def daily_runs(lines: DataFrame, result_dir: str, checkpoint_dir: str, allowed_d
     the order files are read in. State is one row per day."""
     ev = normalize_values(run_values(lines), extra=("path",))
     counted = (ev.where(F.col("ts").isNotNull())
-               .select(F.to_date("ts").alias("day"), path_date("path").alias("arrival"), "victory")
+               .select(utc_date("ts").alias("day"), path_date("path").alias("arrival"), "victory")
                .where(F.datediff("arrival", "day") <= F.lit(allowed_days)))
     agg = counted.groupBy("day").agg(F.count(F.lit(1)).alias("runs"),
                                      F.count_if("victory").alias("wins"))
