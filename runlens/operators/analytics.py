@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import base_card_id, is_card_pick
-from .insights import card_pick_rate, card_win_rate, outcomes_by_play, rate
+from .insights import card_pick_rate, card_win_rate, outcomes_by_play, pair_with_outcomes, rate
 
 
 def _won_total(df: DataFrame, keys, won_type: str = "bigint") -> DataFrame:
@@ -96,7 +96,7 @@ def card_pick_rate_by_asc(cards: DataFrame, runs: DataFrame, min_seen: int = 1)
     """Card pick rate per ascension level: every reward offer paired with
     every run row of its play_id."""
     offers = cards.where(F.col("context") == "choice").select("play_id", "card_id", "picked")
-    pairs = offers.join(outcomes_by_play(runs, by_level=True), "play_id")
+    pairs = pair_with_outcomes(offers, outcomes_by_play(runs, by_level=True))
     return (pairs.groupBy("card_id", "ascension_level")
             .agg(F.sum(F.when(F.col("picked"), F.col("n_runs")).otherwise(0)).alias("picked"),
                  F.sum("n_runs").alias("seen"))

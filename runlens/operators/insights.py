@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 
 PIVOT_LEVELS = list(range(20, -1, -1))
 
+# A play_id with at least this many runs is a hot key: its child rows are
+# spread over SALT_BUCKETS join partitions instead of one.
+HOT_KEY_RUNS = 10_000
+SALT_BUCKETS = 64
+# Largest number of hot keys broadcast to tag child rows; beyond it the
+# plain shuffle join (with adaptive skew splitting) is used.
+MAX_HOT_KEYS = 100_000
+
 
 def _win() -> F.Column:
     return F.when(F.col("victory"), 1).otherwise(0)
@@ -73,10 +81,38 @@ def pack_pick_rate(pack_choices: DataFrame) -> DataFrame:
             .orderBy(F.desc("pick_rate"), F.asc_nulls_last("pack")))
 
 
+def pair_with_outcomes(child: DataFrame, outcomes: DataFrame,
+                       hot_key_runs: int | None = None, buckets: int | None = None) -> DataFrame:
+    """Join child rows to the per-play_id outcome counts, salting hot keys.
+
+    Hot play ids (at least ``hot_key_runs`` runs, found from the small
+    checkpointed outcome table) are tagged on the child side by a broadcast
+    join; their child rows get a salt from a hash of the row (deterministic,
+    so a retried task sends rows to the same place) and their outcome rows
+    are repeated once per salt. Each hot key then spreads over ``buckets``
+    join tasks. Without hot keys this is the plain equi-join.
+    """
+    hot_key_runs = HOT_KEY_RUNS if hot_key_runs is None else hot_key_runs
+    buckets = SALT_BUCKETS if buckets is None else buckets
+    per_key = outcomes.groupBy("play_id").agg(F.sum("n_runs").alias("_runs"))
+    hot = per_key.where(F.col("_runs") >= F.lit(hot_key_runs)).select("play_id")
+    n_hot = hot.limit(MAX_HOT_KEYS + 1).count()
+    if n_hot == 0 or n_hot > MAX_HOT_KEYS:
+        return child.join(outcomes, "play_id")
+    tagged = child.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "play_id", "left")
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in child.columns]),
+                                        F.lit(buckets))).otherwise(F.lit(0))
+    salted_child = tagged.withColumn("_salt", salt.cast("int")).drop("_hot")
+    marked = outcomes.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "play_id", "left")
+    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_outcomes = marked.select(*outcomes.columns, F.explode(spread).alias("_salt"))
+    return salted_child.join(salted_outcomes, ["play_id", "_salt"]).drop("_salt")
+
+
 def pack_pairs(packs_present: DataFrame, runs: DataFrame, by_level: bool = False) -> DataFrame:
     """Each packs_present row with the run and win counts of its play_id."""
-    return packs_present.select("play_id", "pack").join(
-        outcomes_by_play(runs, by_level), "play_id")
+    return pair_with_outcomes(packs_present.select("play_id", "pack"),
+                              outcomes_by_play(runs, by_level))
 
 
 def pack_win_rate(packs_present: DataFrame, runs: DataFrame, min_runs: int = 100) -> DataFrame:
@@ -105,7 +141,7 @@ def card_win_rate(cards: DataFrame, runs: DataFrame, min_decks: int = 200) -> Da
     """Win rate per card over final-deck copies (copies, not decks), for
     cards with at least ``min_decks`` pairs, highest rate first."""
     finals = cards.where(F.col("context") == "final").select("play_id", "card_id")
-    return (finals.join(outcomes_by_play(runs), "play_id")
+    return (pair_with_outcomes(finals, outcomes_by_play(runs))
             .groupBy(F.col("card_id").alias("card"))
             .agg(F.sum("n_wins").cast("int").alias("wins"), F.sum("n_runs").alias("total"))
             .where(F.col("total") >= F.lit(min_decks))
