@@ -162,6 +162,15 @@ def _month_filter(months) -> F.Column:
     return cond
 
 
+def _lines_in_months(lines: DataFrame, months) -> DataFrame:
+    """Lines whose file path lies in one of ``months``. When the line table
+    is itself partitioned by ``year`` and ``month`` (a landing table), the
+    same condition on those columns lets Spark skip other partitions."""
+    if {"year", "month"} <= set(lines.columns):
+        lines = lines.where(_month_filter_cols(months))
+    return lines.where(_month_filter(months))
+
+
 def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(files.select("path").distinct()), "path", "left_semi")
 
@@ -196,7 +205,7 @@ def rebuild(lines: DataFrame, files: DataFrame, wh: Warehouse, months,
     """Overwrite the given months of every table from all their current files."""
     months = sorted(set(months))
     month_files = files.where(_month_filter(months))
-    month_lines = _lines_of(lines.where(_month_filter(months)), month_files)
+    month_lines = _lines_of(_lines_in_months(lines, months), month_files)
     _load(month_lines, wh, "replace", months, stop_after)
 
 

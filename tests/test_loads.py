@@ -127,3 +127,16 @@ def test_empty_month_partition_is_emptied(spark, tmp_path):
     assert Ld.incremental_load(second, files2, wh) == 1
     assert Ld.read_table(spark, wh, "pack_choices").count() == 0
     assert Ld.read_table(spark, wh, "runs").count() == 1
+
+
+def test_partitioned_landing_table_is_pruned(spark, sf0001, tmp_path):
+    lines = S.run_lines(spark, sf0001)
+    landing = str(tmp_path / "landing")
+    lines.select("line_id", "path", "text", path_year(), path_month()) \
+        .write.partitionBy("year", "month").parquet(landing)
+    part = spark.read.parquet(landing)
+    got = Ld._lines_in_months(part, [(2024, 3)])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+    want = lines.where((path_year() == 2024) & (path_month() == 3))
+    _same(got.select("line_id", "path", "text"), want)
