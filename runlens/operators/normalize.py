@@ -137,9 +137,6 @@ def normalize_events(lines: DataFrame) -> DataFrame:
     return normalize_values(run_values(lines))
 
 
-def blank_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(is_blank(F.col("text")))
-
 
 # Reference SQL (DuckDB) for the same rules, used to test the jobs above.
 # It defines the CTEs ``checked_lines`` (every line with blank / valid /

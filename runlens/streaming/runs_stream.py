@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import is_blank
 from ..operators.insights import rate
 from ..operators.normalize import (classify_lines, normalize_events, normalize_values,
                                    path_date, run_values, utc_date)
@@ -119,9 +118,6 @@ def daily_runs(lines: DataFrame, result_dir: str, checkpoint_dir: str, allowed_d
             .option("checkpointLocation", checkpoint_dir))
 
 
-def drop_blank(lines: DataFrame) -> DataFrame:
-    return lines.where(~is_blank(F.col("text")))
-
 
 def _daily_runs_sql(allowed_days: int = 7) -> str:
     from ..operators.normalize import RUN_EVENTS_SQL
