@@ -22,7 +22,7 @@ from .operators.normalize import normalize_values, run_values
 from .plans import cleaning as Cl
 from .plans import loading as Ld
 from .plans import publishing as P
-from .session import scratch_path
+from .session import checkpoint_root, scratch_path
 from .sources import ledger as L
 from .sources import manifest as Mf
 from .sources import tables as S
@@ -35,6 +35,15 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _normalize_events(S.run_lines(spark, data_dir))
 
 
+def shared_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Events narrowed to the run outcome columns plus ``columns``, written
+    once with ``checkpoint()``. Jobs that pair a child table with runs read
+    both sides from it instead of parsing every line twice."""
+    checkpoint_root(spark)
+    keep = ["play_id", "year", "month", "victory", "ascension_level", *columns]
+    return events(spark, data_dir).select(*keep).checkpoint()
+
+
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed run events, one per run line."""
     return events(spark, data_dir)
@@ -75,8 +84,8 @@ def pack_pick_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_win_rate(spark: SparkSession, data_dir: str, min_runs: int = 100) -> DataFrame:
-    ev = events(spark, data_dir)
-    return I.pack_win_rate(T.packs_present(ev), T.runs(ev), min_runs)
+    ev = shared_events(spark, data_dir, "current_packs_csv")
+    return I.pack_win_rate(T.packs_present(ev), ev, min_runs)
 
 
 def card_pick_rate(spark: SparkSession, data_dir: str, min_seen: int = 200) -> DataFrame:
@@ -84,13 +93,13 @@ def card_pick_rate(spark: SparkSession, data_dir: str, min_seen: int = 200) -> D
 
 
 def card_win_rate(spark: SparkSession, data_dir: str, min_decks: int = 200) -> DataFrame:
-    ev = events(spark, data_dir)
-    return I.card_win_rate(T.cards(ev), T.runs(ev), min_decks)
+    ev = shared_events(spark, data_dir, "card_choices", "master_deck")
+    return I.card_win_rate(T.cards(ev), ev, min_decks)
 
 
 def pack_asc_win_rate(spark: SparkSession, data_dir: str, min_runs: int = 1) -> DataFrame:
-    ev = events(spark, data_dir)
-    return I.pack_asc_win_rate(T.packs_present(ev), T.runs(ev), min_runs)
+    ev = shared_events(spark, data_dir, "current_packs_csv")
+    return I.pack_asc_win_rate(T.packs_present(ev), ev, min_runs)
 
 
 def expansion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,13 +337,13 @@ def deck_size_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_pick_rate_by_asc(spark: SparkSession, data_dir: str, min_seen: int = 1) -> DataFrame:
-    ev = events(spark, data_dir)
-    return A.card_pick_rate_by_asc(T.cards(ev), T.runs(ev), min_seen)
+    ev = shared_events(spark, data_dir, "card_choices", "master_deck")
+    return A.card_pick_rate_by_asc(T.cards(ev), ev, min_seen)
 
 
 def card_pick_vs_win(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = events(spark, data_dir)
-    return A.card_pick_vs_win(T.cards(ev), T.runs(ev))
+    ev = shared_events(spark, data_dir, "card_choices", "master_deck")
+    return A.card_pick_vs_win(T.cards(ev), ev)
 
 
 def pack_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,8 +355,8 @@ def card_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_pair_win_rate(spark: SparkSession, data_dir: str, min_runs: int = 100) -> DataFrame:
-    ev = events(spark, data_dir)
-    return A.pack_pair_win_rate(T.packs_present(ev), T.runs(ev), min_runs)
+    ev = shared_events(spark, data_dir, "current_packs_csv")
+    return A.pack_pair_win_rate(T.packs_present(ev), ev, min_runs)
 
 
 # ------------------------------------------------------------- streaming ---
