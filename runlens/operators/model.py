@@ -68,7 +68,7 @@ def win_probability_model(events: DataFrame, score_from=SCORE_FROM) -> DataFrame
 
 
 def level_rate_baseline(events: DataFrame, score_from=SCORE_FROM) -> DataFrame:
-    """Reference predictor: each scored run gets its level's training win
+    """Baseline predictor: each scored run gets its level's training win
     rate. Used to judge the model (mean log loss)."""
     feats = events.select("line_id", "year", "month", "ascension_level", "victory")
     rates = (feats.where(is_training(score_from=score_from))
