@@ -32,6 +32,7 @@ from .streaming import runs_stream as St
 # ---------------------------------------------------------------- events ---
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed run events parsed from the raw lines (one per run line)."""
     return _normalize_events(S.run_lines(spark, data_dir))
 
 
