@@ -26,13 +26,16 @@ def _col(c) -> Column:
 
 
 def base_card_id(card) -> Column:
-    """Card id without one trailing upgrade suffix: ``a+1+2`` gives ``a+1``."""
-    return F.regexp_replace(_col(card), _UPGRADE_SUFFIX, "")
+    """Card id without one trailing upgrade suffix: ``a+1+2`` gives ``a+1``.
+    Ids without a plus sign skip the regex."""
+    c = _col(card)
+    return F.when(c.contains("+"), F.regexp_replace(c, _UPGRADE_SUFFIX, "")).otherwise(c)
 
 
 def upgrade_level(card) -> Column:
     """Digits of the trailing ``+N`` suffix as an int, else 0."""
-    digits = F.regexp_extract(_col(card), _UPGRADE_DIGITS, 1)
+    c = _col(card)
+    digits = F.when(c.contains("+"), F.regexp_extract(c, _UPGRADE_DIGITS, 1))
     return F.coalesce(F.when(digits != "", digits.try_cast("int")), F.lit(0))
 
 
