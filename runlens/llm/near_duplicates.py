@@ -9,8 +9,9 @@ clearly different pairs are dropped. The others are confirmed on the full sets.
 
 Documents with equal sets are one from the start, so copies cost nothing. Within
 a band's group every member is compared with one leader, picked anew per band.
-What these links leave apart is then compared member by member, so no link of a
-large group depends on its leaders, and connected groups aren't compared again.
+Members of a family of similar documents that these links leave apart are then
+compared with all of the family, set by set, in chunks of bounded size. So no
+link depends on the choice of leaders, and what is connected isn't compared again.
 
 Defined results: a document with fewer words than a shingle is one shingle of
 all its words. Null, empty and wordless texts have no shingles and are linked
@@ -36,6 +37,8 @@ BANDS, ROWS = 36, 5
 REGISTERS = BANDS * ROWS
 MANTISSA = 10
 MARGIN = 0.14  # five standard deviations of the estimate
+FAMILY = 0.5  # estimated similarity that puts documents in one family
+CHUNK = 1000  # documents of a family that a task compares with as many others
 _U = np.uint64
 
 
@@ -136,34 +139,62 @@ def _confirm(size: int, percent: int):
     return confirm
 
 
+def _missing_links(size: int, percent: int):
+    def compare(apart: pa.Table, family: pa.Table) -> pa.Table:
+        """One link, if there is any, between each document of ``apart`` and each other component."""
+        a, b = [], []
+        if len(apart) and len(family):
+            shingles, owner = shingle_sets(family["text"].cast(pa.large_string()).combine_chunks(), size)
+            order = np.argsort(shingles)
+            shingles, owner, sizes = shingles[order], owner[order], np.bincount(owner, minlength=len(family))
+            ids, own = family["doc_id"].to_numpy(), family["own"].to_numpy()
+            sets, of = shingle_sets(apart["text"].cast(pa.large_string()).combine_chunks(), size)
+            sets = np.split(sets, np.searchsorted(of, np.arange(1, len(apart))))
+            for one, doc_id, component in zip(sets, apart["doc_id"].to_pylist(), apart["own"].to_pylist()):
+                begin, end = np.searchsorted(shingles, one, "left"), np.searchsorted(shingles, one, "right")
+                n = end - begin
+                places = np.repeat(begin - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
+                common = np.bincount(owner[places], minlength=len(family))
+                linked = np.flatnonzero((100 * common >= percent * (len(one) + sizes - common)) & (own != component))
+                linked = linked[np.unique(own[linked], return_index=True)[1]]
+                a += [doc_id] * len(linked)
+                b += ids[linked].tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
+
+
 class Candidates:
     """Documents that share a band with others, and how to confirm their links."""
 
     def __init__(self, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> None:
-        self.size, self.percent, self.sets = size, percent, sets
-        self.members = tables.stored(with_leaders(banded(sets)), "bands")
-        self.texts = tables.stored(docs.select("doc_id", "text").join(self.members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
-
-    def confirmed(self, pairs: DataFrame) -> DataFrame:
-        """Those of ``pairs`` (a, b) that are similar enough, by estimate and then by their full sets."""
-        side = lambda x: self.sets.select(F.col("doc_id").alias(x), F.col("registers").alias(f"registers_{x}"), F.col("n_shingles").alias(f"n_{x}"))
-        near = (pairs.distinct().join(side("a"), "a").join(side("b"), "b").mapInArrow(estimate, "a long, b long, similarity double")
-                .filter(F.col("similarity") >= self.percent / 100 - MARGIN))
-        text = lambda x: self.texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
-        return near.select("a", "b").join(text("a"), "a").join(text("b"), "b").mapInArrow(_confirm(self.size, self.percent), "a long, b long")
+        self.size, self.percent = size, percent
+        members = tables.stored(with_leaders(banded(sets)), "bands")
+        self.texts = tables.stored(docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
+        pairs = members.filter("doc_id != leader").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+        side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("registers").alias(f"registers_{x}"), F.col("n_shingles").alias(f"n_{x}"))
+        self.pairs = tables.stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(estimate, "a long, b long, similarity double"), "pairs")
 
     def to_leaders(self) -> DataFrame:
-        return self.members.filter("doc_id != leader").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-
-    def still_apart(self, components: DataFrame) -> DataFrame:
-        """Pairs within a band that leaders didn't connect: documents outside the
-        leader's component, with all members of other components than their own."""
-        of = lambda node, name: components.select(F.col("doc_id").alias(node), F.col("component_id").alias(name))
-        placed = (self.members.filter("doc_id != leader").join(of("doc_id", "own"), "doc_id", "left").join(of("leader", "main"), "leader", "left")
-                  .select("band", "doc_id", F.coalesce("own", "doc_id").alias("own"), F.coalesce("main", "leader").alias("main")))
-        outside = placed.filter("own != main").select("band", F.col("doc_id").alias("x"), F.col("own").alias("own_x"))
-        return (placed.join(outside, "band").filter("own != own_x and (own = main or doc_id < x)")
-                .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")))
+        """Links between documents and leaders of their bands, confirmed on the full sets."""
+        text = lambda x: self.texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
+        near = self.pairs.filter(F.col("similarity") >= self.percent / 100 - MARGIN).select("a", "b")
+        return near.join(text("a"), "a").join(text("b"), "b").mapInArrow(_confirm(self.size, self.percent), "a long, b long")
+
+    def left_apart(self, components: DataFrame) -> DataFrame:
+        """Links within families that run outside the family's main component."""
+        families = connected_components(self.pairs.filter(F.col("similarity") >= FAMILY)).withColumnRenamed("component_id", "family")
+        families = families.unionByName(families.select(F.col("family").alias("doc_id"), "family").distinct())
+        placed = families.join(components, "doc_id", "left").select("doc_id", "family", F.coalesce("component_id", "doc_id").alias("own"))
+        main = (placed.groupBy("family", "own").count().groupBy("family")
+                .agg(F.max_by("own", F.struct("count", "own")).alias("main"), F.ceil(F.sum("count") / CHUNK).cast("int").alias("chunks"), F.count("*").alias("parts"))
+                .filter("parts > 1"))
+        placed = (placed.join(main, "family").join(self.texts.dropDuplicates(["doc_id"]), "doc_id")
+                  .select("family", "doc_id", "own", "main", "text", F.pmod(F.xxhash64("doc_id"), "chunks").cast("int").alias("chunk"),
+                          F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")))
+        apart = placed.filter("own != main").toDF("family", "doc_id", "own", "main", "text", "other", "chunk")
+        keys = ["family", "chunk", "other"]
+        return apart.groupBy(keys).cogroup(placed.groupBy(keys)).applyInArrow(_missing_links(self.size, self.percent), "a long, b long")
 
 
 def find_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -176,8 +207,9 @@ def find_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     sets = (every.filter(F.col("n_shingles") >= least).join(copies, ["set_a", "set_b"]).filter("doc_id = first_id")
             .select("doc_id", "n_shingles", "registers").dropDuplicates(["doc_id"]))
     found = Candidates(docs, tables.stored(sets, "sets"), size, percent)
-    links = tables.stored(found.confirmed(found.to_leaders()), "links")
-    more = tables.stored(found.confirmed(found.still_apart(connected_components(links))), "links")
+    links = tables.stored(found.to_leaders(), "links")
+    components = connected_components(links)
+    more = tables.stored(found.left_apart(components.unionByName(components.select(F.col("component_id").alias("doc_id"), "component_id").distinct())), "links")
     components = connected_components(links.unionByName(more)).withColumnRenamed("doc_id", "first_id")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.coalesce("component_id", "first_id")).otherwise(F.col("doc_id"))
     return (every.select("doc_id", "n_shingles", "set_a", "set_b").join(copies, ["set_a", "set_b"], "left").join(components, "first_id", "left")
