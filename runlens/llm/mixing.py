@@ -31,7 +31,7 @@ from runlens.llm.tokens import NORMAL, Words, mix as mixed, pieces, whole_window
 
 SLOTS = 1 << 18  # that words are hashed into
 BEGINNING = 4  # bytes of a word's beginning, which inflected forms share
-SAMPLE = 12_000  # labelled rows that the classifier is fitted on
+SAMPLE = 8_000  # labelled rows that the classifier is fitted on
 TELLING = 5.0  # standard deviations by which a word's share in a domain must stand out
 SEEN = 8  # texts that a word must be in to tell domains apart
 STEPS, EXACT = 60, 1e-4  # most steps, and the change of a domain's total that ends them
@@ -57,17 +57,27 @@ def present_words(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np
     return both % SLOTS, both // SLOTS
 
 
-def first_of_copies(texts: pa.Array) -> np.ndarray:
-    """Marks texts to learn from: of near copies, which tend to have the same
-    lowest hash of three words in a row, about one."""
+def lowest_runs(texts: pa.Array) -> np.ndarray:
+    """The lowest hash of three words in a row of each text."""
     words = Words(texts, NORMAL, lower=True)
-    runs = np.where(whole_windows(words.first, 3), windows(words.hashes(), 3), np.iinfo(np.uint64).max)
-    lowest = np.array([runs[a:b].min(initial=np.iinfo(np.uint64).max) for a, b in zip(words.first, words.first[1:])], np.uint64)
-    kept = np.zeros(len(texts), bool)
+    most = np.iinfo(np.uint64).max
+    runs = np.where(whole_windows(words.first, 3), windows(words.hashes(), 3), most)
+    return np.array([runs[a:b].min(initial=most) for a, b in zip(words.first, words.first[1:])], np.uint64)
+
+
+def first_of_copies(lowest: np.ndarray) -> np.ndarray:
+    """Marks texts to learn from: of near copies, which tend to have the same
+    lowest hash, about one."""
+    kept = np.zeros(len(lowest), bool)
     kept[np.unique(lowest, return_index=True)[1]] = True
     return kept
 
 
+def in_slices(of: Callable[[pa.Array], np.ndarray], texts: pa.Array, rows: int = 250) -> np.ndarray:
+    """``of`` applied to some texts at a time, to bound the driver's memory."""
+    return np.concatenate([of(texts.slice(k, rows)) for k in range(0, max(len(texts), 1), rows)])
+
+
 class DomainClassifier:
     def __init__(self, domains: list[str]) -> None:
         self.domains = domains
@@ -92,12 +102,15 @@ class DomainClassifier:
 
     def fit(self, texts: pa.Array, domain: np.ndarray) -> DomainClassifier:
         """``domain``: index of each text's domain."""
-        once = first_of_copies(texts)
+        once = first_of_copies(in_slices(lowest_runs, texts))
         texts, domain = texts.filter(pa.array(once)), domain[once]
         if len(texts) < 2:
             return self
         half = np.arange(len(texts)) % 2 == 0
-        slots, text = present_words(texts.filter(pa.array(half)))
+        found = [np.zeros(0, np.int64)]
+        for row in np.flatnonzero(half).tolist():
+            found.append(present_words(texts.slice(row, 1))[0])
+        slots, text = np.concatenate(found), np.repeat(np.arange(len(found) - 1), [len(x) for x in found[1:]])
         with_word = np.bincount(slots, minlength=SLOTS)
         for k in range(len(self.domains)):
             own = domain[half] == k
@@ -106,7 +119,7 @@ class DomainClassifier:
             telling = (with_word >= SEEN) & (np.abs(seen - usual) > TELLING * np.sqrt(usual * (1 - share) + 0.25))
             odds = np.log((seen + share) / (with_word - seen + 1 - share)) - np.log(share / (1 - share))
             self.evidence[:, k] = np.where(telling, odds, 0)
-        x = self.features(texts.filter(pa.array(~half)))
+        x = in_slices(self.features, texts.filter(pa.array(~half)))
         self.centre, self.spread = x.mean(axis=0), x.std(axis=0) + 1e-3
         x = np.clip((x - self.centre) / self.spread, -8, 8)
         x = np.concatenate([x, np.ones((len(x), 1))], axis=1)

@@ -44,7 +44,7 @@ def describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Slots of all words in a row, where each text's words begin, and the statistics of each text."""
     words = Words(texts)
     hashes, size, n = words.hashes(), np.diff(words.offsets), words.counts
-    total = lambda flags, at: np.diff(np.concatenate([[0], np.cumsum(flags)])[at])
+    total = lambda flags, at: np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int32)])[at])
     shares = [total(kind[words.data], words.offsets) / np.maximum(size, 1) for kind in _KINDS]
     again = np.zeros(len(hashes), bool)
     again[1:] = hashes[1:] == hashes[:-1]
