@@ -37,6 +37,7 @@ class Passages:
         self.words = Words(self.rows["text"].cast(pa.large_string()).combine_chunks())
         hashes, seed = self.words.hashes(), min(SEED, window)
         self.inside = np.flatnonzero(whole_windows(self.words.first, window))
+        self.text = np.searchsorted(self.words.first, self.inside, side="right") - 1
         self.keys = shares.round(windows(hashes, window)[self.inside])
         runs = shares.round(windows(hashes, seed))
         self.lowest = runs[self.inside]
@@ -45,8 +46,9 @@ class Passages:
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct anchors, and which occur at more than one place of the block."""
-        at = np.flatnonzero(np.concatenate([[True], self.lowest[1:] != self.lowest[:-1]])) if len(self.lowest) else []
-        found, count = np.unique(self.lowest[at], return_counts=True)
+        new = np.ones(len(self.lowest), bool)
+        new[1:] = (self.lowest[1:] != self.lowest[:-1]) | (self.text[1:] != self.text[:-1])
+        found, count = np.unique(self.lowest[new], return_counts=True)
         return found, count > 1
 
     def near_seeds(self, elsewhere: np.ndarray) -> np.ndarray:
@@ -58,7 +60,7 @@ class Passages:
 
     def repeated(self, near: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """Marks the words in windows of a document with a smaller id."""
-        ids = self.rows["doc_id"].to_numpy()[np.searchsorted(self.words.first, self.inside[near], side="right") - 1]
+        ids = self.rows["doc_id"].to_numpy()[self.text[near]]
         _, first, which = np.unique(self.keys[near], return_index=True, return_inverse=True)
         again = earlier.astype(bool)[which] | (ids > ids[first][which]) if len(near) else np.zeros(0, bool)
         return covered(self.inside[near][again], self.window, len(self.words.start))
