@@ -39,10 +39,14 @@ def kind(x: Column, schema: Column | None = None) -> Column:
             .otherwise(F.lit("object")))
 
 
-def as_text(x: Column) -> Column:
+def as_text(x: Column, line: Column, key: str) -> Column:
     """String field: strings exactly, numbers and booleans as their JSON
-    text, absent or null as NULL."""
-    return F.try_variant_get(x, "$", "string")
+    text, absent or null as NULL. A variant keeps a number's value but not its
+    spelling (1.10, 1e3), so that is taken from the ``line`` behind ``key``."""
+    text = F.try_variant_get(x, "$", "string")
+    written = F.regexp_extract(line, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = written.try_cast("double") == text.try_cast("double")
+    return F.when(text.rlike(r"^-?([0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|Infinity)$") & same, written).otherwise(text)
 
 
 def _number(x: Column, k: Column) -> Column:
@@ -78,8 +82,8 @@ def int_value(x: Column, k: Column | None = None) -> Column:
     """Integer field rounded half to even, or NULL when not usable."""
     k = kind(x) if k is None else k
     num = _number(x, k)
-    ok = num.isNotNull() & ~F.isnan(num) & (F.abs(num) < F.lit(2147483648.0))
-    return F.when(ok, F.bround(num, 0)).try_cast("int")
+    whole = F.bround(num, 0)
+    return F.when(whole.between(F.lit(-2147483648.0), F.lit(2147483647.0)), whole).try_cast("int")
 
 
 def as_int(x: Column, k: Column | None = None) -> Column:

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 # property: space, tab, CR, LF, no-break space, U+2000..U+200A, ...).
 _BLANK = r"(?U)^\s*$"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Java regex: one JSON string literal, quotes included.
+_STRING = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")'
 
 
 def _col(c) -> Column:
@@ -57,6 +59,15 @@ def is_object_text(stripped) -> Column:
 
 def compact_json(stripped) -> Column:
     """Compact text of a valid stripped line: no white space outside strings,
-    keys in their original order, non-ASCII characters unescaped."""
-    whole = F.get_json_object(F.concat(F.lit("["), _col(stripped), F.lit("]")), "$")
+    keys in their original order, numbers as written, non-ASCII unescaped."""
+    text = _col(stripped)
+    tidy = F.regexp_replace(text, _STRING + r"|[ \t\r\n]+", "$1")
+    tokens = F.regexp_extract_all(text, F.lit(_STRING + r'|[^"\s]+'), F.lit(0))
+    plain = F.array_join(F.transform(tokens, lambda t: F.when(t.contains("\\u"), _unescaped(t)).otherwise(t)), "")
+    return F.when(text.contains("\\u"), plain).otherwise(tidy)
+
+
+def _unescaped(literal: Column) -> Column:
+    """A JSON string literal with its non-ASCII characters unescaped."""
+    whole = F.get_json_object(F.concat(F.lit("["), literal, F.lit("]")), "$")
     return whole.substr(F.lit(2), F.length(whole) - F.lit(2))

@@ -204,13 +204,8 @@ def clean_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "clean")
     ledger_dir = f"{root}/_ledger"
     L.write_ledger(S.clean_ledger(spark, data_dir), ledger_dir)
-    out = Cl.run_cleaning(S.run_lines(spark, data_dir), S.log_files(spark, data_dir),
-                          ledger_dir, root)
-    kept = spark.read.parquet(out.cleaned).select(
-        "line_id", "path", F.lit(True).alias("kept"), "clean_text")
-    rejected = spark.read.parquet(out.quarantine).select(
-        "line_id", "path", F.lit(False).alias("kept"), F.lit(None).cast("string").alias("clean_text"))
-    return kept.unionByName(rejected)
+    Cl.run_cleaning(S.run_lines(spark, data_dir), S.log_files(spark, data_dir), ledger_dir, root)
+    return Cl.cleaned_lines(spark, root).select("line_id", "path", "kept", "clean_text")
 
 
 def clean_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,7 +363,8 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return St.read_line_stream(spark, data_dir, file_glob="run_lines.parquet")
+    # As a pattern the path may name one file as well as a folder of several.
+    return St.read_line_stream(spark, f"{data_dir.rstrip('/')}/run_lines[.]parquet")
 
 
 def stream_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,9 +424,11 @@ def publish_reports(spark: SparkSession, data_dir: str, min_support: int = 1,
 
 def preview_reports(spark: SparkSession, data_dir: str, min_support: int = 1,
                     include_overall: bool = True) -> DataFrame:
-    """Dry run of publish_reports: row counts and first ten rows, nothing
-    published."""
-    return P.preview(_warehouse_reports(spark, data_dir, min_support, include_overall))
+    """Dry run of publish_reports: row counts and first ten rows. Reads the
+    lines directly and writes nothing, not even a warehouse."""
+    ev = events(spark, data_dir)
+    return P.preview(P.build_reports(T.runs(ev), T.packs_present(ev), T.pack_choices(ev), T.cards(ev),
+                                     card_mappings(spark, data_dir), min_support, include_overall))
 
 
 # ---------------------------------------------------------- approximations ---

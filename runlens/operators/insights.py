@@ -16,14 +16,6 @@ from pyspark.sql import functions as F
 
 PIVOT_LEVELS = list(range(20, -1, -1))
 
-# A play_id with at least this many runs is a hot key: its child rows are
-# spread over SALT_BUCKETS join partitions instead of one.
-HOT_KEY_RUNS = 10_000
-SALT_BUCKETS = 64
-# Largest number of hot keys broadcast to tag child rows; beyond it the
-# plain shuffle join (with adaptive skew splitting) is used.
-MAX_HOT_KEYS = 100_000
-
 
 def _win() -> F.Column:
     return F.when(F.col("victory"), 1).otherwise(0)
@@ -36,20 +28,11 @@ def rate(successes: str, total: str) -> F.Column:
 
 def outcomes_by_play(runs: DataFrame, by_level: bool = False) -> DataFrame:
     """Run and win counts per non-NULL play_id (and level): the runs side of
-    every child-to-runs pairing, with one row per key.
-
-    The result is materialised with ``checkpoint()`` (a table in the shared
-    checkpoint folder). Joins then read it straight from a shuffle, so
-    adaptive execution can split the partition of a hot play_id (such as
-    the empty id many clients send) across several tasks.
-    """
-    from ..session import checkpoint_root
-    checkpoint_root(runs.sparkSession)
+    every child-to-runs pairing, with one row per key."""
     keys = ["play_id", "ascension_level"] if by_level else ["play_id"]
     return (runs.where(F.col("play_id").isNotNull())
             .groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("n_runs"), F.sum(_win()).alias("n_wins"))
-            .checkpoint())
+            .agg(F.count(F.lit(1)).alias("n_runs"), F.sum(_win()).alias("n_wins")))
 
 
 def win_rate_by_asc(runs: DataFrame) -> DataFrame:
@@ -81,32 +64,17 @@ def pack_pick_rate(pack_choices: DataFrame) -> DataFrame:
             .orderBy(F.desc("pick_rate"), F.asc_nulls_last("pack")))
 
 
-def pair_with_outcomes(child: DataFrame, outcomes: DataFrame,
-                       hot_key_runs: int | None = None, buckets: int | None = None) -> DataFrame:
-    """Join child rows to the per-play_id outcome counts, salting hot keys.
+def pair_with_outcomes(child: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Distinct child rows with the run and win counts of all their pairs with
+    runs of the same play_id.
 
-    Hot play ids (at least ``hot_key_runs`` runs, found from the small
-    checkpointed outcome table) are tagged on the child side by a broadcast
-    join; their child rows get a salt from a hash of the row (deterministic,
-    so a retried task sends rows to the same place) and their outcome rows
-    are repeated once per salt. Each hot key then spreads over ``buckets``
-    join tasks. Without hot keys this is the plain equi-join.
+    Equal child rows are counted before the join. However often a play_id
+    occurs (many clients send an empty one), it then holds no more rows than
+    there are different packs or cards.
     """
-    hot_key_runs = HOT_KEY_RUNS if hot_key_runs is None else hot_key_runs
-    buckets = SALT_BUCKETS if buckets is None else buckets
-    per_key = outcomes.groupBy("play_id").agg(F.sum("n_runs").alias("_runs"))
-    hot = per_key.where(F.col("_runs") >= F.lit(hot_key_runs)).select("play_id")
-    n_hot = hot.limit(MAX_HOT_KEYS + 1).count()
-    if n_hot == 0 or n_hot > MAX_HOT_KEYS:
-        return child.join(outcomes, "play_id")
-    tagged = child.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "play_id", "left")
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in child.columns]),
-                                        F.lit(buckets))).otherwise(F.lit(0))
-    salted_child = tagged.withColumn("_salt", salt.cast("int")).drop("_hot")
-    marked = outcomes.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "play_id", "left")
-    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_outcomes = marked.select(*outcomes.columns, F.explode(spread).alias("_salt"))
-    return salted_child.join(salted_outcomes, ["play_id", "_salt"]).drop("_salt")
+    counted = child.where(F.col("play_id").isNotNull()).groupBy(*child.columns).agg(F.count(F.lit(1)).alias("_times"))
+    return (counted.join(outcomes, "play_id")
+            .withColumns({n: F.col(n) * F.col("_times") for n in ("n_runs", "n_wins")}).drop("_times"))
 
 
 def pack_pairs(packs_present: DataFrame, runs: DataFrame, by_level: bool = False) -> DataFrame:

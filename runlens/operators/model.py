@@ -44,7 +44,7 @@ def _pipeline() -> Pipeline:
                       handleInvalid="keep"),
         OneHotEncoder(inputCols=["level_ix", "character_ix"], outputCols=["level_vec", "character_vec"],
                       handleInvalid="keep"),
-        CountVectorizer(inputCol="packs", outputCol="packs_vec", binary=True, minDF=1.0),
+        CountVectorizer(inputCol="packs", outputCol="packs_vec", binary=True, minDF=1.0, vocabSize=2**31 - 1),
         VectorAssembler(inputCols=["level_vec", "character_vec", "expansion", "packs_vec"],
                         outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=REG_PARAM,

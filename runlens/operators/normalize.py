@@ -27,7 +27,7 @@ EVENT_COLUMNS = [
 def path_part(path, index: int):
     """Integer value of the 1-based ``index``-th segment of a log file path."""
     col = F.col(path) if isinstance(path, str) else path
-    return F.element_at(F.split(col, "/"), index).try_cast("int")
+    return F.try_element_at(F.split(col, "/"), F.lit(index)).try_cast("int")
 
 
 def path_year(path="path"):
@@ -67,7 +67,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def run_values(lines: DataFrame, keep=("line_id", "path")) -> DataFrame:
-    """Lines that are runs, each with its parsed value in column ``v``.
+    """Lines that are runs, each as stripped text in column ``line`` and parsed in ``v``.
 
     The parse sits in a generator so it is evaluated exactly once per line;
     a filter on the parsed value would be pushed below the projection and
@@ -76,7 +76,7 @@ def run_values(lines: DataFrame, keep=("line_id", "path")) -> DataFrame:
     stripped = lines.select(*keep, strip_space(F.col("text")).alias("_s"))
     value = F.when(is_object_text(F.col("_s")), wrapped_value(F.col("_s")))
     one = F.filter(F.array(value), lambda e: e.isNotNull())
-    return stripped.select(*keep, F.explode(one).alias("v"))
+    return stripped.select(*keep, F.col("_s").alias("line"), F.explode(one).alias("v"))
 
 
 def normalize_values(values: DataFrame, extra=()) -> DataFrame:
@@ -92,7 +92,7 @@ def normalize_values(values: DataFrame, extra=()) -> DataFrame:
     }
     # Field variants and their JSON kinds are computed once in their own
     # projections; typed values then reference them.
-    fields = values.select(*extra, "line_id", "path", "v",
+    fields = values.select(*extra, "line_id", "path", "line", "v",
                            *[C.field(v, p).alias(f"f_{n}") for n, p in paths.items()])
     typed = ["victory", "ascension_level", "expansion_enabled", "playtime", "floor_reached", "time"]
     schemas = fields.select("*", *[F.schema_of_variant(F.col(f"f_{n}")).alias(f"t_{n}")
@@ -104,20 +104,20 @@ def normalize_values(values: DataFrame, extra=()) -> DataFrame:
     return kinds.select(
         *extra,
         F.col("line_id"),
-        C.as_text(f["play_id"]).alias("play_id"),
+        C.as_text(f["play_id"], F.col("line"), paths["play_id"].rpartition(".")[2]).alias("play_id"),
         C.as_epoch_ts(f["time"], k["time"]).alias("ts"),
         path_year(), path_month(),
-        C.as_text(f["host"]).alias("host"),
+        C.as_text(f["host"], F.col("line"), paths["host"].rpartition(".")[2]).alias("host"),
         C.as_flag(f["victory"], k["victory"]).alias("victory"),
         C.as_int(f["ascension_level"], k["ascension_level"]).alias("ascension_level"),
-        C.as_text(f["character"]).alias("character"),
-        C.as_text(f["current_packs_csv"]).alias("current_packs_csv"),
-        C.as_text(f["pmversion"]).alias("pmversion"),
-        C.as_text(f["picked_hat"]).alias("picked_hat"),
+        C.as_text(f["character"], F.col("line"), paths["character"].rpartition(".")[2]).alias("character"),
+        C.as_text(f["current_packs_csv"], F.col("line"), paths["current_packs_csv"].rpartition(".")[2]).alias("current_packs_csv"),
+        C.as_text(f["pmversion"], F.col("line"), paths["pmversion"].rpartition(".")[2]).alias("pmversion"),
+        C.as_text(f["picked_hat"], F.col("line"), paths["picked_hat"].rpartition(".")[2]).alias("picked_hat"),
         C.as_flag(f["expansion_enabled"], k["expansion_enabled"]).alias("expansion_enabled"),
         C.as_int(f["playtime"], k["playtime"]).alias("playtime"),
         C.as_int(f["floor_reached"], k["floor_reached"]).alias("floor_reached"),
-        C.as_text(f["killed_by"]).alias("killed_by"),
+        C.as_text(f["killed_by"], F.col("line"), paths["killed_by"].rpartition(".")[2]).alias("killed_by"),
         F.try_variant_get(v, "$.v.event.packChoices", CHOICES_TYPE).alias("pack_choices"),
         F.try_variant_get(v, "$.v.event.card_choices", CHOICES_TYPE).alias("card_choices"),
         F.try_variant_get(v, "$.v.event.master_deck", "array<string>").alias("master_deck"),

@@ -11,12 +11,13 @@ snapshot after both are complete.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json import compact_json, is_blank, strip_space, wrapped_value
+from ..sources import fs
 from ..sources import ledger as L
 
 
@@ -72,40 +73,39 @@ def clean_stats(lines: DataFrame, files: DataFrame, clean_ledger: DataFrame) ->
     return per_file.unionByName(total)
 
 
-@dataclass
-class CleanOutput:
-    """Locations written by one cleaning pass."""
-    cleaned: str
-    quarantine: str
-    ledger: str
+LINES_SCHEMA = "path string, line_id bigint, kept boolean, clean_text string, text string"
 
 
-def run_cleaning(lines: DataFrame, files: DataFrame, ledger_dir: str, out_dir: str,
-                 partitions: int | None = None) -> CleanOutput:
-    """Clean the new or changed files and record them in the ledger.
+def run_cleaning(lines: DataFrame, files: DataFrame, ledger_dir: str, out_dir: str) -> str:
+    """Clean the new or changed files, record them in the ledger, and return
+    the name of the pass.
 
-    One pass writes ``<out_dir>/lines`` partitioned by ``kept``: the cleaned
-    lines (``kept=true``: path, line_id, clean_text) and the quarantine
-    (``kept=false``: path, line_id, text). Rows are range-partitioned on the
-    raw (path, line_id) before parsing, so one very large file spreads over
-    several tasks, and sorted within each output file, so every file's lines
-    stay in line order. The ledger snapshot is written last, so a failed pass
-    is simply re-run.
+    Each pass adds ``<out_dir>/lines/pass=<name>`` (path, line_id, kept,
+    clean_text, and the raw text of rejected lines) and then the list of its
+    files below ``<out_dir>/files``; :func:`cleaned_lines` puts the passes
+    together. Rows are range-partitioned on the raw (path, line_id) before
+    parsing, so one very large file spreads over several tasks and its lines
+    stay in order. The ledger is written last, so a failed pass is simply run
+    again.
     """
     spark = lines.sparkSession
     ledger = L.read_ledger(spark, ledger_dir)
     todo = files_to_clean(files, ledger)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chosen = (lines.join(todo.select("path"), "path", "left_semi")
-              .repartitionByRange(n, "path", "line_id"))
-    judged = judge_lines(chosen)
-    out = judged.select("kept", "path", "line_id", "clean_text",
-                        F.when(~F.col("kept"), F.col("text")).alias("text"))
-    lines_path = f"{out_dir}/lines"
-    (out.sortWithinPartitions("kept", "path", "line_id")
-     .write.mode("overwrite").partitionBy("kept").parquet(lines_path))
-    ledger_path = L.write_ledger(L.upsert(ledger, todo), ledger_dir)
-    return CleanOutput(f"{lines_path}/kept=true", f"{lines_path}/kept=false", ledger_path)
+    name = f"{len(fs.list_dirs(spark, f'{out_dir}/files')):08d}-{uuid.uuid4().hex[:8]}"
+    chosen = lines.join(todo.select("path"), "path", "left_semi").repartitionByRange("path", "line_id")
+    judged = judge_lines(chosen).select("path", "line_id", "kept", "clean_text", F.when(~F.col("kept"), F.col("text")).alias("text"))
+    judged.sortWithinPartitions("path", "line_id").write.parquet(f"{out_dir}/lines/pass={name}")
+    todo.select("path").distinct().write.parquet(f"{out_dir}/files/pass={name}")
+    L.write_ledger(L.upsert(ledger, todo), ledger_dir)
+    return name
+
+
+def cleaned_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines of every file as of the last pass that cleaned it."""
+    newest = (spark.read.schema("path string, pass string").parquet(f"{out_dir}/files")
+              .groupBy("path").agg(F.max("pass").alias("pass")))
+    return (spark.read.schema(f"{LINES_SCHEMA}, pass string").parquet(f"{out_dir}/lines")
+            .join(newest, ["path", "pass"], "left_semi").drop("pass"))
 
 
 def _clean_stats_sql() -> str:

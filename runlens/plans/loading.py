@@ -178,7 +178,7 @@ def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
 def full_load(lines: DataFrame, files: DataFrame, wh: Warehouse) -> int:
     """Load every listed file; rebuild the tables and write a fresh ledger.
     Returns the number of listed files (empty ones included)."""
-    _load(lines, wh, "full")
+    _load(_lines_of(lines, files), wh, "full")
     L.write_ledger(files, wh.ledger_dir)
     return files.count()
 

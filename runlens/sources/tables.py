@@ -45,16 +45,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has task
-    slots (a few large row groups) over all slots before per-line parsing.
-    Large inputs already split into many partitions and are left alone."""
+    """Spread a scan that would leave more than half of the task slots idle (a
+    few large row groups) over all slots before per-line parsing. Inputs with
+    more splits gain less than moving their text costs."""
     try:
         slots = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (Spark Connect) plan splits remotely.
         return df
-    return df.repartition(slots) if splits < slots else df
+    return df.repartition(slots) if 2 * splits < slots else df
 
 
 def run_lines(spark: SparkSession, data_dir: str) -> DataFrame:

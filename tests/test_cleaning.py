@@ -94,3 +94,28 @@ def test_clean_job_writes_and_records(spark, sf0001):
     total = [r for r in stats.collect() if r.path is None][0]
     assert out.where("kept").count() == total.kept
     assert out.where("not kept").count() == total.rejected
+
+
+def test_numbers_keep_their_spelling(spark):
+    # Made-up lines for the test.
+    texts = ['{"a": 1.10, "b": [1.0, 1e3, 1e400]}', '{"a": 0.12345678901234567890123, "b": "x  \\" y\\u00e9 \\n"}']
+    df = spark.createDataFrame([(k, "c/2024/01/01", t) for k, t in enumerate(texts)], S.RUN_LINES_SCHEMA)
+    got = [r.clean_text for r in Cl.judge_lines(df).orderBy("line_id").collect()]
+    assert got == ['{"a":1.10,"b":[1.0,1e3,1e400]}', '{"a":0.12345678901234567890123,"b":"x  \\" yé \\n"}']
+
+
+def test_second_pass_keeps_skipped_files(spark, tmp_path):
+    # Made-up lines for the test.
+    root = str(tmp_path / "clean")
+    files = lambda *rows: spark.createDataFrame(rows, S.FILE_SCHEMA)
+    lines = lambda *rows: spark.createDataFrame(rows, S.RUN_LINES_SCHEMA)
+    first = lines((1, "c/2024/01/01", "{}"), (2, "c/2024/01/02", "[1]"))
+    Cl.run_cleaning(first, files(("c/2024/01/01", 3, 1), ("c/2024/01/02", 4, 1)), f"{root}/ledger", root)
+    read = lambda: {(r.path, r.line_id, r.kept) for r in Cl.cleaned_lines(spark, root).collect()}
+    assert read() == {("c/2024/01/01", 1, True), ("c/2024/01/02", 2, True)}  # a pass without rejected lines
+    now = lines((1, "c/2024/01/01", "{}"), (3, "c/2024/01/02", "oops"))
+    changed = files(("c/2024/01/01", 3, 1), ("c/2024/01/02", 5, 2))
+    Cl.run_cleaning(now, changed, f"{root}/ledger", root)
+    assert read() == {("c/2024/01/01", 1, True), ("c/2024/01/02", 3, False)}
+    Cl.run_cleaning(now, changed, f"{root}/ledger", root)  # nothing to clean
+    assert read() == {("c/2024/01/01", 1, True), ("c/2024/01/02", 3, False)}

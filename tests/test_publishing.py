@@ -1,5 +1,7 @@
 """Publishing writes every report in order; previews write nothing."""
 
+import os
+
 from runlens import jobs
 from runlens.operators import reports as R
 from runlens.plans import publishing as P
@@ -49,3 +51,12 @@ def test_preview_of_empty_report(spark):
     empty = spark.createDataFrame([], "pack string, wins int")
     rows = P.preview({"report_pack_win": empty}).collect()
     assert [tuple(r) for r in rows] == [("Pack Win Rate", 0, None, None)]
+
+
+def test_preview_job_writes_nothing(spark, sf0001):
+    from runlens import jobs
+    from runlens.session import checkpoint_root
+    found = lambda: sum(len(f) for _, _, f in os.walk(checkpoint_root(spark).removeprefix("file:")))
+    before = found()
+    assert jobs.preview_reports(spark, sf0001).count() > 0
+    assert found() == before

@@ -1,4 +1,4 @@
-"""Hot play ids: the salted pairing gives the same answers as a plain join."""
+"""Hot play ids: equal child rows are counted before they meet their runs."""
 
 from pyspark.sql import functions as F
 
@@ -6,29 +6,18 @@ from runlens import jobs
 from runlens.operators import insights as I
 from runlens.operators import tables as T
 
-from .compare import assert_same, duck
 
-
-def test_salted_pairing_equals_plain_join(spark, odd):
+def test_counted_pairing_equals_plain_join(spark, odd):
     ev = jobs.events(spark, odd)
     runs, packs = T.runs(ev), T.packs_present(ev).select("play_id", "pack")
     outcomes = I.outcomes_by_play(runs)
     assert outcomes.where(F.col("n_runs") >= 2).count() > 0
-    salted = I.pair_with_outcomes(packs, outcomes, hot_key_runs=2, buckets=4)
-    plain = packs.join(outcomes, "play_id")
-    assert salted.count() == plain.count()
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-
-
-def test_insights_with_hot_keys_match_sql(spark, odd, monkeypatch):
-    monkeypatch.setattr(I, "HOT_KEY_RUNS", 2)
-    con = duck(odd)
-    assert_same(jobs.pack_win_rate(spark, odd, 1), con, I.pack_win_rate_sql(1))
-    assert_same(jobs.card_win_rate(spark, odd, 1), con, I.card_win_rate_sql(1))
-    assert_same(jobs.pack_asc_win_rate(spark, odd), con, I.PACK_ASC_WIN_RATE_SQL)
+    total = lambda pairs: {tuple(r) for r in pairs.groupBy("play_id", "pack").agg(F.sum("n_runs"), F.sum("n_wins")).collect()}
+    assert total(I.pair_with_outcomes(packs, outcomes)) == total(packs.join(outcomes, "play_id"))
 
 
-def test_salted_plan_is_used(spark, odd, monkeypatch):
-    monkeypatch.setattr(I, "HOT_KEY_RUNS", 2)
-    plan = jobs.pack_win_rate(spark, odd, 1)._jdf.queryExecution().executedPlan().toString()
-    assert "xxhash64" in plan
+def test_hot_id_is_one_row_per_pack(spark):
+    packs = spark.createDataFrame([("", "a")] * 500 + [("", "b"), (None, "a")], "play_id string, pack string")
+    outcomes = spark.createDataFrame([("", 10, 4)], "play_id string, n_runs long, n_wins long")
+    got = {tuple(r) for r in I.pair_with_outcomes(packs, outcomes).select("pack", "n_runs", "n_wins").collect()}
+    assert got == {("a", 5000, 2000), ("b", 10, 4)}

@@ -75,3 +75,11 @@ def test_stream_jobs_match_sql(spark, odd):
     assert_same(jobs.stream_daily_runs(spark, odd), con, St.DAILY_RUNS_SQL)
     assert_same(jobs.stream_quarantine_lines(spark, odd), con, St.QUARANTINE_LINES_SQL)
     assert_same(jobs.stream_win_rate_by_asc(spark, odd), con, I.WIN_RATE_BY_ASC_SQL)
+
+
+def test_stream_jobs_read_a_table_of_several_files(spark, sf0001, tmp_path):
+    from runlens import jobs
+    from runlens.sources import tables as S
+    S.read_table(spark, sf0001, "run_lines").repartition(3).write.parquet(str(tmp_path / "run_lines.parquet"))
+    for folder in (sf0001, str(tmp_path)):
+        assert jobs.stream_load_runs(spark, folder).count() == jobs.runs_table(spark, sf0001).count()
