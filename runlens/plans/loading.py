@@ -89,9 +89,9 @@ def stage_lines(lines: DataFrame) -> DataFrame:
                 .select("line_id", "path", "text", strip_space(F.col("text")).alias("_s")))
     parsed = stripped.select("line_id", "path", "text", "_s",
                              wrapped_value(F.col("_s")).alias("_v"))
-    flagged = parsed.select("line_id", "path", "text", "_v",
+    flagged = parsed.select("line_id", "path", "text", F.col("_s").alias("line"), "_v",
                             (F.col("_v").isNotNull() & is_object_text(F.col("_s"))).alias("is_run"))
-    values = flagged.select("line_id", "path", F.col("path").alias("src_path"), "is_run",
+    values = flagged.select("line_id", "path", "line", F.col("path").alias("src_path"), "is_run",
                             F.when(~F.col("is_run"), F.col("text")).alias("raw_text"),
                             F.when(F.col("is_run"), F.col("_v")).alias("v"))
     return normalize_values(values, extra=("is_run", "raw_text", "src_path"))
