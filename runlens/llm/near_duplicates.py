@@ -9,9 +9,12 @@ clearly different pairs are dropped. The others are confirmed on the full sets.
 
 Documents with equal sets are one from the start, so copies cost nothing. Within
 a band's group every member is compared with one leader, picked anew per band.
-Members of a family of similar documents that these links leave apart are then
-compared with all of the family, set by set, in chunks of bounded size. So no
-link depends on the choice of leaders, and what is connected isn't compared again.
+Members that aren't close to it choose another leader among themselves, round
+after round, until each has met a close one or is alone: common passages can fill
+a band with documents that have little else in common. Members of a family of
+similar documents that these links leave apart are then compared with all of the
+family, set by set, in chunks of bounded size. So no link depends on the choice
+of leaders, and what is connected isn't compared again.
 
 Defined results: a document with fewer words than a shingle is one shingle of
 all its words. Null, empty and wordless texts have no shingles and are linked
@@ -23,6 +26,7 @@ through.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +42,7 @@ REGISTERS = BANDS * ROWS
 MANTISSA = 10
 MARGIN = 0.14  # five standard deviations of the estimate
 FAMILY = 0.5  # estimated similarity that puts documents in one family
-CHUNK = 1000  # documents of a family that a task compares with as many others
+CHUNK = 1000  # documents of a family or band that a task compares with as many others
 _U = np.uint64
 
 
@@ -95,6 +99,7 @@ def _summaries(size: int):
     return summarise
 
 
+PAIRS = "a long, b long, similarity double"
 SUMMARY = "doc_id long, n_shingles long, set_a long, set_b long, registers binary"
 
 
@@ -102,27 +107,65 @@ def summarise(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(_summaries(size), SUMMARY)
 
 
+def similarity(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """Estimated Jaccard similarity of sets of ``n`` and ``m`` shingles from their
+    registers, row by row, less the agreement expected by chance."""
+    chance = 0.72 * n * m / (n + m) ** 2 / 2**MANTISSA
+    return ((a == b).mean(axis=1) - chance) / (1 - chance)
+
+
+def _registers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
+
+
 def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Jaccard similarity of register pairs, less the agreement expected by chance."""
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch[n].to_pylist()), np.uint16).reshape(-1, REGISTERS) for n in ("registers_a", "registers_b"))
-        agree = (a == b).mean(axis=1)
-        n, m = batch["n_a"].to_numpy().astype(float), batch["n_b"].to_numpy().astype(float)
-        chance = 0.72 * n * m / (n + m) ** 2 / 2**MANTISSA
-        yield pa.RecordBatch.from_pydict({"a": batch["a"], "b": batch["b"], "similarity": pa.array((agree - chance) / (1 - chance))})
+        found = similarity(*(_registers(batch[f"registers_{x}"]) for x in "ab"), *(batch[f"n_{x}"].to_numpy().astype(float) for x in "ab"))
+        yield pa.RecordBatch.from_pydict({"a": batch["a"], "b": batch["b"], "similarity": pa.array(found)})
 
 
 def banded(sets: DataFrame) -> DataFrame:
     """A row per document and band, with the hash of the band's registers."""
     width = 2 * ROWS
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(F.substring("registers", k * width + 1, F.lit(width)), k))
-    return sets.select("doc_id", F.explode(keys).alias("band"))
+    return sets.select("doc_id", F.explode(keys).alias("band"), F.lit(None).cast("long").alias("family"))
 
 
 def with_leaders(bands: DataFrame) -> DataFrame:
-    """Members of bands that several documents share, each with the band's leader."""
-    leaders = bands.groupBy("band").agg(F.min(F.struct(F.xxhash64("doc_id", "band"), "doc_id"))["doc_id"].alias("leader"), F.count("*").alias("n"))
-    return bands.join(leaders.filter("n > 1").drop("n"), "band")
+    """Members of bands that several documents share, each with the band's leader
+    and size. ``family`` names a document whose family the member is in, if that is
+    known: a band of one family needs no leader, as families are compared as a whole."""
+    leaders = bands.groupBy("band").agg(
+        F.min(F.struct(F.xxhash64("doc_id", "band"), "doc_id"))["doc_id"].alias("leader"), F.count("*").alias("n"),
+        ((F.count("family") == F.count("*")) & (F.min("family") == F.max("family"))).alias("together"))
+    return bands.join(leaders.filter("n > 1 and not together").drop("together"), "band")
+
+
+def _rounds(close: float, least: float):
+    def compare(rows: pa.Table) -> pa.Table:
+        """Pairs of at least the similarity ``least``, but for those known to be of one
+        family, from rounds in which the members left of each cell meet a new leader."""
+        rows = rows.sort_by([("cell", "ascending"), ("doc_id", "ascending")])
+        cell, ids, n = (rows[x].to_numpy() for x in ("cell", "doc_id", "n_shingles"))
+        found, left, n = [], np.arange(len(rows)), n.astype(float)
+        values, known = _registers(rows["registers"]), rows["family"].is_valid().to_numpy()
+        family = np.where(known, rows["family"].fill_null(0).to_numpy(), ids)
+        while len(left):
+            begins = np.ones(len(left), bool)
+            begins[1:] = cell[left[1:]] != cell[left[:-1]]
+            leader = left[begins][np.cumsum(begins) - 1]
+            left, leader = left[~begins], leader[~begins]
+            near = similarity(values[left], values[leader], n[left], n[leader])
+            kept = (near >= least) & ~(known[left] & (family[left] == family[leader]))
+            joins = left[(near >= FAMILY) & ~known[left]]
+            family[joins] = family[leader[(near >= FAMILY) & ~known[left]]]
+            known[joins] = True
+            found.append((ids[leader[kept]], ids[left[kept]], near[kept]))
+            left = left[near < close]
+        a, b, near = (np.concatenate(x) for x in zip(*found))
+        return pa.table({"a": pa.array(a), "b": pa.array(b), "similarity": pa.array(near)})
+
+    return compare
 
 
 def _confirm(size: int, percent: int):
@@ -169,11 +212,45 @@ class Candidates:
 
     def __init__(self, docs: DataFrame, sets: DataFrame, size: int, percent: int) -> None:
         self.size, self.percent = size, percent
+        # of two documents to be linked, if one is so close to a leader, the other is in the leader's family
+        self.close = FAMILY + 1 - percent / 100 + MARGIN
         members = tables.stored(with_leaders(banded(sets)), "bands")
         self.texts = tables.stored(docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
+        pairs, before = [self._with_leaders(sets, members)], float("inf")
+        while True:
+            members = tables.stored(with_leaders(self._not_close(members, pairs[-1])), "bands")
+            rows, large = members.agg(F.count("*"), F.count_if(F.col("n") > CHUNK)).first()
+            if not large or large > before / 2:  # the groups are small, or of documents that aren't close to each other
+                break
+            pairs.append(self._with_leaders(sets, members))
+            before = large
+        if rows:
+            pairs.append(tables.stored(self._among_themselves(sets, members, rows), "pairs"))
+        self.pairs = reduce(DataFrame.unionByName, pairs).distinct() if len(pairs) > 1 else pairs[0]
+
+    def _with_leaders(self, sets: DataFrame, members: DataFrame) -> DataFrame:
+        """Every member with the leader of its band, and their estimated similarity."""
         pairs = members.filter("doc_id != leader").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
         side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("registers").alias(f"registers_{x}"), F.col("n_shingles").alias(f"n_{x}"))
-        self.pairs = tables.stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(estimate, "a long, b long, similarity double"), "pairs")
+        return tables.stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(estimate, PAIRS), "pairs")
+
+    def _not_close(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Members that still need another leader."""
+        found = (members.filter("doc_id != leader").withColumns({"a": F.least("doc_id", "leader"), "b": F.greatest("doc_id", "leader")})
+                 .join(pairs, ["a", "b"]).filter(F.col("similarity") < self.close))
+        return found.select("doc_id", "band", F.coalesce("family", F.when(F.col("similarity") >= FAMILY, F.col("leader"))).alias("family"))
+
+    def _among_themselves(self, sets: DataFrame, members: DataFrame, rows: int) -> DataFrame:
+        """All further rounds at once. A large group is cut into chunks, and each
+        two of them make a cell; a task takes many small cells."""
+        chunks = F.ceil(F.col("n") / CHUNK).cast("int")
+        members = members.select("doc_id", "band", "family", chunks.alias("chunks"), F.pmod(F.xxhash64("doc_id"), chunks).cast("int").alias("chunk"))
+        others = F.when(F.col("chunks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("chunks") - 1), F.col("chunk")))
+        cells = (members.withColumn("other", F.explode(others))
+                 .select("doc_id", "family", F.xxhash64("band", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("cell")))
+        return (cells.join(sets, "doc_id").groupBy(F.pmod("cell", F.lit(rows // CHUNK + 1)).alias("task"))
+                .applyInArrow(_rounds(self.close, min(FAMILY, self.percent / 100 - MARGIN)), PAIRS)
+                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity").distinct())
 
     def to_leaders(self) -> DataFrame:
         """Links between documents and leaders of their bands, confirmed on the full sets."""
