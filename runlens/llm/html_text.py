@@ -10,7 +10,10 @@ labels differ. The minimum cut, found by maximum flow, is the labelling.
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined by a newline in page order. Defined results: null, empty
 and purely decorative pages give an empty text. Elements that are never closed
-end with the page. Other columns pass through; repeated rows count as they stand.
+end with the page; of those that hide their content only scripts, styles, titles
+and text areas do, and any other hides nothing. Formulas keep their text, but not
+their annotations, which repeat it in another notation and aren't displayed.
+Other columns pass through; repeated rows count as they stand.
 """
 
 from __future__ import annotations
@@ -28,10 +31,16 @@ from pyspark.sql import types as T
 from runlens.llm import tables
 from runlens.llm.tokens import pieces
 
-#: Elements whose content is never text of the page.
-OPAQUE = "script|style|title|textarea|noscript|template|iframe|svg|math|select|object|canvas|audio|video|head"
+#: Elements whose content is never text of the page, and is no markup either.
+RAW = {x: re.compile(rf"</{x}\b[^>]*>", re.IGNORECASE) for x in ("script", "style", "title", "textarea")}
+#: Other elements whose content is never text of the page.
+HIDDEN = set("noscript template iframe svg select object canvas audio video annotation annotation-xml".split())
+#: Elements in which a tag that ends with a slash is a whole element.
+FOREIGN = {"svg", "math"}
 #: Elements that stand within a line of text.
-INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+             "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle "
+             "msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 #: Elements that hold other blocks.
 CONTAINERS = set("address article aside blockquote body center details dialog div dl fieldset figure footer form header html main menu nav ol section table ul".split())
 #: Elements and class names of what surrounds an article.
@@ -44,7 +53,7 @@ ARTICLE_TAGS = {"article", "main"}
 ARTICLE_NAMES = set("article content entry main post story".split())
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({OPAQUE})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>",
     re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -68,6 +77,37 @@ def _element_rating(tag: str, attributes: str, within: float) -> float:
     return within + 1 if within == 0 and names & ARTICLE_NAMES else within
 
 
+def _tags(page: str) -> list[tuple[int, int, str, str, str]]:
+    """Begin, end, slash, name and attributes of all tags. A comment, and an
+    element that hides its content, is one piece without a name."""
+    out: list[tuple[int, int, str, str, str]] = []
+    hidden: dict[str, list[int]] = {}  # places in ``out`` of start tags that wait for their end
+    at, foreign = 0, 0
+    while token := _TOKEN.search(page, at):
+        begin, at = token.span()
+        slash, tag, attributes = token[1] or "", (token[2] or "").lower(), token[3] or ""
+        whole = attributes.endswith("/") and (foreign > 0 or tag in FOREIGN)
+        if tag in FOREIGN and not whole:
+            foreign = max(0, foreign + (-1 if slash else 1))
+        if tag in RAW and not slash:
+            if not whole:
+                end = RAW[tag].search(page, at)
+                at = end.end() if end else len(page)
+            tag = ""
+        elif tag in HIDDEN:
+            if not slash and not whole:
+                hidden.setdefault(tag, []).append(len(out))
+            elif slash and hidden.get(tag):
+                first = hidden[tag].pop()
+                begin = out[first][0]
+                del out[first:]
+                for name, places in hidden.items():
+                    hidden[name] = [k for k in places if k < first]
+            tag = ""
+        out.append((begin, at, slash, tag, attributes))
+    return out
+
+
 def blocks(page: str) -> list[tuple[str, float, int]]:
     """Text, rating and enclosing element of every block that has text."""
     out: list[tuple[str, float, int]] = []
@@ -86,14 +126,13 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
         parts.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(page):
-        if token.start() > at:
-            parts.append(page[at:token.start()])
-            linked += link * (token.start() - at)
-        at = token.end()
-        tag = (token[3] or "").lower()
+    for begin, end, slash, tag, attributes in _tags(page):
+        if begin > at:
+            parts.append(page[at:begin])
+            linked += link * (begin - at)
+        at = end
         if tag == "a":
-            link = not token[2]
+            link = not slash
         elif tag == "br":
             parts.append(" ")
         if not tag or tag in INLINE:
@@ -101,11 +140,11 @@ def blocks(page: str) -> list[tuple[str, float, int]]:
         flush()
         link = False
         if tag not in CONTAINERS:
-            own = "" if token[2] else tag
-        elif not token[2]:
+            own = "" if slash else tag
+        elif not slash:
             elements += 1
             own = ""
-            stack.append((tag, _element_rating(tag, token[4], stack[-1][1]), elements))
+            stack.append((tag, _element_rating(tag, attributes, stack[-1][1]), elements))
         elif any(x[0] == tag for x in stack):
             own = ""
             while stack.pop()[0] != tag:
