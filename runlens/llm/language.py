@@ -4,8 +4,8 @@ For every language seen among the training rows an interpolated Kneser-Ney
 model of character 4-grams is fitted. The n-grams are kept as sorted arrays of
 hashes with one column of log-probabilities per language, so a text is looked
 up once for all languages. The language with the lowest cross-entropy per
-character wins; a text that fits even that language much worse than the texts
-held back for calibration did is rejected.
+character wins; a text that fits even that language much worse than the middle
+one of the texts held back for calibration is rejected.
 
 Texts are lower-cased and each run of other characters than letters counts as
 one space. The models are fitted on at most ``SAMPLE`` texts per language,
@@ -34,6 +34,7 @@ ORDER = 4
 SAMPLE = 300  # training texts per language
 CALIBRATION = 5  # one sampled text in so many calibrates the rejection
 LETTERS = 140_000  # about as many letters as Unicode has: an unseen one gets an equal share
+DEVIATIONS, LEAST_GAP = 8, 0.5  # from the middle text to the limit: so many median deviations, and nats at least
 SHARPNESS = 8.0  # from differences in nats per character to a score
 PAD, MARK = 1, ""
 UNKNOWN = "und"
@@ -116,6 +117,11 @@ def kneser_ney(codes: np.ndarray) -> dict[int, dict[str, np.ndarray]]:
     return levels
 
 
+def room(counts: np.ndarray) -> np.ndarray:
+    """Nats per symbol that texts of ``counts`` symbols may be worse: short ones vary more."""
+    return 10 / np.sqrt(counts)
+
+
 class LanguageModels:
     """The models of all languages over shared sorted hash arrays."""
 
@@ -157,13 +163,15 @@ class LanguageModels:
         return -total / counts[:, None], counts, lettered
 
     def calibrate(self, held_back: dict[str, list[str]]) -> None:
-        """Per language, the cross-entropy beyond which texts are rejected: as far
-        above the worst text held back as that is above the middle one, and a
-        nat at least."""
+        """Per language, the cross-entropy beyond which texts are rejected. Its
+        distance from the middle text held back depends on how far texts usually
+        are from that one, so a few odd or mislabelled texts don't move it."""
         for k, name in enumerate(self.languages):
             if texts := held_back.get(name):
-                found = self.cross_entropy(texts)[0][:, k]
-                self.limit[k] = found.max() + max(1.0, found.max() - np.median(found))
+                entropy, counts, _ = self.cross_entropy(texts)
+                found = entropy[:, k] - room(counts)
+                middle = np.median(found)
+                self.limit[k] = middle + max(LEAST_GAP, DEVIATIONS * np.median(abs(found - middle)))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, score and rejection of each text."""
@@ -173,8 +181,7 @@ class LanguageModels:
         best = entropy.argmin(axis=1)
         lowest = entropy[np.arange(len(texts)), best]
         score = np.where(lettered, 1 / np.exp(-SHARPNESS * (entropy - lowest[:, None])).sum(axis=1), 0.0)
-        room = 10 / np.sqrt(counts)  # short texts vary more
-        rejected = ~lettered | (lowest > self.limit[best] + room)
+        rejected = ~lettered | (lowest > self.limit[best] + room(counts))
         return [self.languages[k] if ok else UNKNOWN for k, ok in zip(best.tolist(), lettered.tolist())], score, rejected
 
 
