@@ -29,10 +29,11 @@ from runlens.llm.exchange import ANSWERS, BLOCK, QUESTIONS, Shares
 from runlens.llm.tokens import Words, windows
 
 END = np.uint64(0x5851F42D4C957F2D)
-LEVELS = 40  # powers of two that counts of a context fall into
+LEVELS = 64  # powers of two that counts of a context fall into
 CELLS = 48  # bins for each of two probabilities, in powers of two from 1 down in halves
 ROUNDS = 60  # of expectation-maximisation over the binned counts
-COUNTED = "doc_id long, trained boolean, words array<int>, pairs array<int>, fresh long"
+TOTAL = np.dtype("<i8")  # a common word of a large corpus has more than 2**32 occurrences
+COUNTED = "doc_id long, trained boolean, words array<long>, pairs array<long>, fresh long"
 
 
 class Tokens:
@@ -58,8 +59,8 @@ def _totals(questions: pa.Table) -> pa.Table:
         own = np.frombuffer(b"".join(rows["data"].to_pylist()), "<u4")[order]
         run = np.cumsum(begins) - 1
         total = np.bincount(run, own)
-        values, fresh = np.zeros(len(order), "<u4"), np.zeros(len(order), np.uint8)
-        values[order] = np.minimum(total[run], 2**31 - 1)
+        values, fresh = np.zeros(len(order), TOTAL), np.zeros(len(order), np.uint8)
+        values[order] = total[run]
         fresh[order] = begins & (total[run] > 0)
         parts.append(exchange.answered(rows, sizes, values, fresh))
     return pa.concat_tables(parts)
@@ -86,7 +87,7 @@ def count_words(docs: DataFrame, trained: Column, block_bytes: int = exchange.BL
     def look_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, columns = Tokens(rows, shares), []
         for step, keys in enumerate(tokens.steps()):
-            counts = exchange.answers_of(answers, step, np.dtype("<u4")).astype(np.int32)
+            counts = exchange.answers_of(answers, step, TOTAL)
             columns.append(pa.ListArray.from_arrays(pa.array(tokens.first, pa.int32()), counts[np.searchsorted(np.unique(keys), keys)]))
         fresh = sum(f for f, s in zip(answers["fresh"].to_pylist(), answers["step"].to_pylist()) if s == 0)
         return pa.table({"doc_id": rows["doc_id"], "trained": rows["trained"], "words": columns[0], "pairs": columns[1],
