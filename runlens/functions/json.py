@@ -1,21 +1,25 @@
-"""Strict JSON-line validation and compaction as built-in column expressions.
+"""Validation and compaction of JSON lines as column expressions.
 
 A log line is *valid* when, ignoring surrounding Unicode white space, it is
-exactly one RFC 8259 JSON value: no NaN or Infinity literals, no key twice in
-one object, no byte-order mark and nothing after the value.
-
-Spark's variant parser rejects NaN/Infinity, single quotes, control
-characters in strings and duplicate keys, but it stops reading after the first
-complete value. Wrapping the line two ways closes that gap: ``[line]`` fails
-when a second value follows after a comma-free gap (``{"a":1} x``,
-``{"a":1}{"a":2}``, ``{"a":1}}``) and ``{"v":line}`` fails when the line ends
-in ``]`` junk or lists values separated by commas (``{"a":1}]``, ``1,2``). A
-line passes only when both wrappings parse, which equals "exactly one value".
+exactly one RFC 8259 JSON value, with two allowances that collectors' JSON
+writers need: NaN, Infinity and -Infinity pass as values, and an object may
+repeat a key, whose last value then counts. A byte-order mark or anything
+after the value makes the line invalid.
+
+``from_json`` stops reading after the first complete value. Wrapping the line
+two ways closes that gap: ``[line]`` fails when a second value follows after a
+comma-free gap (``{"a":1} x``, ``{"a":1}{"a":2}``, ``{"a":1}}``) and
+``{"v":line}`` fails when the line ends in ``]`` junk or lists values separated
+by commas (``{"a":1}]``, ``1,2``). A line passes only when both wrappings
+parse, which equals "exactly one value".
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import json
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Java regex: a line with no character but Unicode white space (White_Space
@@ -24,6 +28,7 @@ _BLANK = r"(?U)^\s*$"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 # Java regex: one JSON string literal, quotes included.
 _STRING = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")'
+_PARSE = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
 def _col(c) -> Column:
@@ -43,13 +48,29 @@ def strip_space(text) -> Column:
     return F.when(edge.rlike(r"(?U)\s"), F.regexp_replace(t, _EDGE_SPACE, "")).otherwise(t)
 
 
+def allow_repeated_keys(lines: DataFrame) -> DataFrame:
+    """``lines``, with the session set to read the last value of a repeated
+    key. Everything that parses lines passes through here, as Spark takes this
+    rule from a session setting only."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return lines
+
+
 def wrapped_value(stripped) -> Column:
     """Variant ``{"v": <line>}`` of a stripped line, or NULL when it is not
-    exactly one strict JSON value. Field access goes through ``$.v``."""
+    exactly one JSON value. Field access goes through ``$.v``."""
     s = _col(stripped)
-    in_array = F.try_parse_json(F.concat(F.lit("["), s, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), s, F.lit("}")))
-    return F.when(in_array.isNotNull(), in_object)
+    in_array = F.from_json(F.concat(F.lit("["), s, F.lit("]")), "variant", _PARSE)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), s, F.lit("}")), "variant", _PARSE)
+    return F.when(in_array.isNotNull() & ~_odd_infinity(s), in_object)
+
+
+def _odd_infinity(s: Column) -> Column:
+    """Whether a value is spelled INF, -INF, +INF or +Infinity, which Spark
+    reads but JSON writers don't produce. Only lines that hold such letters
+    have their strings blanked out for the search."""
+    outside = F.regexp_replace(s, _STRING, '""')
+    return (s.contains("INF") | s.contains("+Infinity")) & outside.rlike(r"INF|\+Infinity")
 
 
 def is_object_text(stripped) -> Column:
@@ -57,14 +78,39 @@ def is_object_text(stripped) -> Column:
     return F.substring(_col(stripped), 1, 1) == F.lit("{")
 
 
-def compact_json(stripped) -> Column:
-    """Compact text of a valid stripped line: no white space outside strings,
-    keys in their original order, numbers as written, non-ASCII unescaped."""
+def compact_json(stripped, value) -> Column:
+    """Compact text of a valid stripped line and its ``wrapped_value``: no
+    white space outside strings, keys in their original order, numbers as
+    written, non-ASCII unescaped, and of a repeated key the last value at the
+    first one's place."""
     text = _col(stripped)
     tidy = F.regexp_replace(text, _STRING + r"|[ \t\r\n]+", "$1")
     tokens = F.regexp_extract_all(text, F.lit(_STRING + r'|[^"\s]+'), F.lit(0))
     plain = F.array_join(F.transform(tokens, lambda t: F.when(t.contains("\\u"), _unescaped(t)).otherwise(t)), "")
-    return F.when(text.contains("\\u"), plain).otherwise(tidy)
+    merged = merge_repeated_keys(F.when(_repeats_keys(text, _col(value)), text))
+    return F.coalesce(merged, F.when(text.contains("\\u"), plain).otherwise(tidy))
+
+
+def _repeats_keys(text: Column, value: Column) -> Column:
+    """Whether an object of the line, at any depth, repeats a key: the parsed
+    value (which has one more key, that of its wrapping) then has fewer."""
+    keys = F.lit(_STRING + r"\s*:")
+    return F.regexp_count(text, keys) >= F.regexp_count(F.to_json(value), keys)
+
+
+def merge_repeated_keys(texts: Column) -> Column:
+    """Compact JSON texts in which no object repeats a key. NULL stays NULL;
+    callers pass only the few lines that need it."""
+    @F.pandas_udf("string")
+    def merged(batch: pd.Series) -> pd.Series:
+        return batch.map(_merged, na_action="ignore")
+
+    return merged(texts)
+
+
+def _merged(text: str) -> str:
+    compact = json.dumps(json.loads(text), ensure_ascii=False, separators=(",", ":"))
+    return compact.encode("utf-8", "replace").decode()
 
 
 def _unescaped(literal: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import coerce as C
-from ..functions.json import is_blank, is_object_text, strip_space, wrapped_value
+from ..functions.json import allow_repeated_keys, is_blank, is_object_text, strip_space, wrapped_value
 
 CHOICES_TYPE = "array<struct<picked:string,not_picked:array<string>>>"
 
@@ -52,11 +52,11 @@ def utc_date(ts):
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its verdict: ``blank``; ``valid`` (exactly one strict
+    """Every line with its verdict: ``blank``; ``valid`` (exactly one
     JSON value); ``is_run`` (valid and an object). Columns: line_id, path,
     text, year, month, blank, valid, is_run."""
     stripped = strip_space(F.col("text"))
-    return (lines
+    return (allow_repeated_keys(lines)
             .select("line_id", "path", "text", stripped.alias("_s"))
             .select("line_id", "path", "text", path_year(), path_month(),
                     is_blank(F.col("text")).alias("blank"),
@@ -73,7 +73,7 @@ def run_values(lines: DataFrame, keep=("line_id", "path")) -> DataFrame:
     a filter on the parsed value would be pushed below the projection and
     parse every line twice.
     """
-    stripped = lines.select(*keep, strip_space(F.col("text")).alias("_s"))
+    stripped = allow_repeated_keys(lines).select(*keep, strip_space(F.col("text")).alias("_s"))
     value = F.when(is_object_text(F.col("_s")), wrapped_value(F.col("_s")))
     one = F.filter(F.array(value), lambda e: e.isNotNull())
     return stripped.select(*keep, F.col("_s").alias("line"), F.explode(one).alias("v"))
@@ -141,9 +141,10 @@ def normalize_events(lines: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) for the same rules, used to test the jobs above.
 # It defines the CTEs ``checked_lines`` (every line with blank / valid /
 # is_run) and ``events`` (typed run events); queries append their SELECT.
-# Strictness the DuckDB parser lacks (NaN/Infinity, trailing commas,
-# comments, duplicate keys at the top and event level) is added by checks
-# on the text with string literals blanked out.
+# Strictness the DuckDB parser lacks (trailing commas, comments) is added by
+# checks on the text with string literals blanked out. As DuckDB reads the
+# first value of a repeated key, lines that repeat one at the top or in the
+# event are rebuilt from the last values.
 _WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _NUM = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
 _NUMERIC_KINDS = "('UBIGINT','BIGINT','DOUBLE','HUGEINT')"
@@ -197,15 +198,35 @@ WITH stripped_lines AS (
          TRY_CAST(split_part(path, '/', 3) AS INTEGER) AS month,
          blank,
          CASE WHEN blank OR NOT json_valid(s) THEN false
-              WHEN regexp_matches(bare, 'NaN|Infinity|,{_WS}*[\\]}}]|/[*/]') THEN false
-              WHEN left(s, 1) <> '{{' THEN true
-              WHEN len(json_keys(s)) <> len(list_distinct(json_keys(s))) THEN false
-              WHEN json_type(s, '$.event') IS DISTINCT FROM 'OBJECT' THEN true
-              ELSE len(json_keys(s, '$.event')) = len(list_distinct(json_keys(s, '$.event')))
+              WHEN regexp_matches(bare, ',{_WS}*[\\]}}]|/[*/]') THEN false
+              ELSE true
          END AS valid
   FROM bare_lines
-), run_line_values AS (
+), sent_objects AS (
   SELECT line_id, path, s, year, month FROM checked_lines WHERE valid AND left(s, 1) = '{{'
+), top_values AS (
+  SELECT l.line_id, k.key, last(k.value ORDER BY k.id) AS value, min(k.id) AS place
+  FROM (SELECT line_id, s FROM sent_objects
+        WHERE len(json_keys(s)) <> len(list_distinct(json_keys(s)))
+           OR len(json_keys(s, '$.event')) <> len(list_distinct(json_keys(s, '$.event')))) l,
+       json_each(l.s) k
+  GROUP BY l.line_id, k.key
+), event_values AS (
+  SELECT t.line_id, k.key, last(k.value ORDER BY k.id) AS value, min(k.id) AS place
+  FROM (SELECT line_id, value FROM top_values WHERE key = 'event' AND json_type(value) = 'OBJECT') t,
+       json_each(t.value) k
+  GROUP BY t.line_id, k.key
+), merged_events AS (
+  SELECT line_id, '{{' || string_agg(to_json(key) || ':' || value, ',' ORDER BY place) || '}}' AS event FROM event_values GROUP BY line_id
+), merged_lines AS (
+  SELECT t.line_id, '{{' || string_agg(
+           to_json(t.key) || ':' || CASE WHEN t.key = 'event' THEN COALESCE(e.event, t.value) ELSE t.value END,
+           ',' ORDER BY t.place) || '}}' AS s
+  FROM top_values t LEFT JOIN merged_events e ON e.line_id = t.line_id
+  GROUP BY t.line_id
+), run_line_values AS (
+  SELECT o.line_id, o.path, COALESCE(m.s, o.s) AS s, o.year, o.month
+  FROM sent_objects o LEFT JOIN merged_lines m ON m.line_id = o.line_id
 ), events AS (
   SELECT line_id,
          {_sql_text('$.event.play_id')} AS play_id,

@@ -2,9 +2,8 @@
 
 Files new or changed since the previous pass (against the cleaning ledger)
 are cleaned; the others are skipped whole. Each non-blank line is kept when it
-is exactly one strict JSON value, rewritten compactly (no white space outside
-strings, key order kept, non-ASCII unescaped); other lines are quarantined
-with their file and line id. The input is never modified: cleaned lines and
+is exactly one JSON value (see :mod:`runlens.functions.json`), rewritten
+compactly; other lines are quarantined with their file and line id. The input is never modified: cleaned lines and
 the quarantine are written to a new location, and the ledger gets a new
 snapshot after both are complete.
 """
@@ -16,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import compact_json, is_blank, strip_space, wrapped_value
+from ..functions.json import allow_repeated_keys, compact_json, is_blank, strip_space, wrapped_value
 from ..sources import fs
 from ..sources import ledger as L
 
@@ -30,12 +29,11 @@ def files_to_clean(files: DataFrame, clean_ledger: DataFrame) -> DataFrame:
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with ``kept`` and the compact ``clean_text`` (NULL
     when rejected). Columns: line_id, path, kept, clean_text, text."""
-    staged = (lines.where(~is_blank(F.col("text")))
+    staged = (allow_repeated_keys(lines).where(~is_blank(F.col("text")))
               .select("line_id", "path", "text", strip_space(F.col("text")).alias("_s")))
-    judged = staged.select("line_id", "path", "text", "_s",
-                           wrapped_value(F.col("_s")).isNotNull().alias("kept"))
-    return judged.select("line_id", "path", "kept",
-                         F.when(F.col("kept"), compact_json(F.col("_s"))).alias("clean_text"),
+    judged = staged.select("line_id", "path", "text", "_s", wrapped_value(F.col("_s")).alias("_v"))
+    return judged.select("line_id", "path", F.col("_v").isNotNull().alias("kept"),
+                         F.when(F.col("_v").isNotNull(), compact_json("_s", "_v")).alias("clean_text"),
                          "text")
 
 

@@ -34,7 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import is_blank, is_object_text, strip_space, wrapped_value
+from ..functions.json import allow_repeated_keys, is_blank, is_object_text, strip_space, wrapped_value
 from ..operators.mappings import broadcast_if_small
 from ..operators.normalize import normalize_values, path_month, path_year
 from ..operators.tables import BUILDERS, TABLE_NAMES
@@ -85,7 +85,7 @@ def read_table(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
 def stage_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines parsed once: ``is_run``, the raw text of non-runs and
     the typed event fields of runs."""
-    stripped = (lines.where(~is_blank(F.col("text")))
+    stripped = (allow_repeated_keys(lines).where(~is_blank(F.col("text")))
                 .select("line_id", "path", "text", strip_space(F.col("text")).alias("_s")))
     parsed = stripped.select("line_id", "path", "text", "_s",
                              wrapped_value(F.col("_s")).alias("_v"))

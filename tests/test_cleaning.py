@@ -7,6 +7,7 @@ import re
 import pytest
 
 from runlens import jobs
+from runlens.operators.normalize import normalize_events
 from runlens.plans import cleaning as Cl
 from runlens.sources import tables as S
 
@@ -16,25 +17,6 @@ WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0       "
                "         　")
 
 
-class Invalid(ValueError):
-    pass
-
-
-def _no_dupes(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise Invalid("duplicate key")
-    return pairs
-
-
-def _no_constants(name):
-    raise Invalid(name)
-
-
-def _parse(text):
-    return json.loads(text, object_pairs_hook=_no_dupes, parse_constant=_no_constants)
-
-
 def brute_verdict(text):
     """None for blank lines, else whether the line is exactly one JSON value."""
     stripped = text.strip(WHITE_SPACE)
@@ -43,7 +25,7 @@ def brute_verdict(text):
     if stripped.startswith("﻿"):
         return False
     try:
-        _parse(stripped)
+        json.loads(stripped)
         return True
     except (ValueError, RecursionError):
         return False
@@ -63,7 +45,8 @@ def test_verdicts_and_round_trip(spark, folder):
         got = judged[line_id]
         assert got.kept == want, (line_id, text[:120])
         if want:
-            assert _parse(got.clean_text) == _parse(text.strip(WHITE_SPACE))
+            # As text, since NaN differs from itself; this also compares the order of keys.
+            assert json.dumps(json.loads(got.clean_text)) == json.dumps(json.loads(text.strip(WHITE_SPACE)))
             escaped = [int(h, 16) for h in re.findall(r"\\u([0-9a-fA-F]{4})", got.clean_text)]
             assert all(code < 0x80 for code in escaped), got.clean_text[:120]
         else:
@@ -77,17 +60,34 @@ def test_compaction_rules(spark):
             (5, "c/2024/01/01", "42"), (6, "c/2024/01/01", "null"),
             (7, "c/2024/01/01", '{"a":NaN}'), (8, "c/2024/01/01", '{"a":1,"a":2}'),
             (9, "c/2024/01/01", '﻿{"a":1}'), (10, "c/2024/01/01", '{"a":1}]'),
-            (11, "c/2024/01/01", "1,2"), (12, "c/2024/01/01", '{"a":"x�y"} \r')]
+            (11, "c/2024/01/01", "1,2"), (12, "c/2024/01/01", '{"a":"x�y"} \r'),
+            (13, "c/2024/01/01", '{"k": {"x": 1, "b": 1, "\\u0078": [{"y": 1, "y": "INF :"}]}, "k2": -Infinity}'),
+            (14, "c/2024/01/01", "-Infinity"), (15, "c/2024/01/01", '{"a":+Infinity}'),
+            (16, "c/2024/01/01", '{"a":-INF}'), (17, "c/2024/01/01", '{"a": 1, "b": "\\"a\\": ", "a": 2.50}'),
+            (18, "c/2024/01/01", "{'a':1}"), (19, "c/2024/01/01", "nan")]
     df = spark.createDataFrame(rows, S.RUN_LINES_SCHEMA)
     got = {r.line_id: (r.kept, r.clean_text) for r in Cl.judge_lines(df).collect()}
     assert 2 not in got
     assert got[1] == (True, '{"b":1,"a":"é"}')
     assert got[5] == (True, "42") and got[6] == (True, "null")
     assert got[12] == (True, '{"a":"x�y"}')
-    for bad in (3, 4, 7, 8, 9, 10, 11):
+    assert got[7] == (True, '{"a":NaN}') and got[8] == (True, '{"a":2}')
+    assert got[13] == (True, '{"k":{"x":[{"y":"INF :"}],"b":1},"k2":-Infinity}')
+    assert got[14] == (True, "-Infinity") and got[17] == (True, '{"a":2.5,"b":"\\"a\\": "}')
+    for bad in (3, 4, 9, 10, 11, 15, 16, 18, 19):
         assert got[bad] == (False, None), bad
 
 
+def test_repeated_keys_and_nan_reach_the_typed_fields(spark):
+    # Made-up lines for the test.
+    texts = ['{"host":"a","event":{"victory":true,"floor_reached":NaN,"victory":false,"playtime":Infinity}}',
+             '{"event":{"play_id":"x"},"host":"a","event":{"play_id":"y","victory":1,"ascension_level":3}}']
+    df = spark.createDataFrame([(k, "c/2024/01/01", t) for k, t in enumerate(texts)], S.RUN_LINES_SCHEMA)
+    one, two = normalize_events(df).orderBy("line_id").collect()
+    assert (one.host, one.victory, one.floor_reached, one.playtime) == ("a", False, 0, 0)
+    assert (two.play_id, two.victory, two.ascension_level) == ("y", True, 3)
+
+
 def test_clean_job_writes_and_records(spark, sf0001):
     out = jobs.clean_run_logs(spark, sf0001)
     stats = jobs.clean_stats(spark, sf0001)

@@ -31,7 +31,7 @@ def test_one_parse_per_line(spark, sf0001):
     # Two variant parses (the strict check) per line, once for all three
     # kinds of card rows.
     plan = _plan(jobs.cards_table(spark, sf0001))
-    assert plan.count("parseJson(concat([") == 1
+    assert plan.count("concat([,") == 1
 
 
 def test_warehouse_reads_push_filters_and_prune(spark, sf0001):
