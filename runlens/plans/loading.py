@@ -2,8 +2,8 @@
 
 Layout below a warehouse root::
 
-    runs/ master_deck/ packs_present/ pack_choices/ cards/   year=YYYY/month=M/
-    quarantine/        non-run lines (line_id, path, text),  year=YYYY/month=M/
+    runs/ master_deck/ packs_present/ pack_choices/ cards/   year=YYYY/month=M/load=N/
+    quarantine/        non-run lines (line_id, path, text),  year=YYYY/month=M/load=N/
     _ledger/           snapshots of (path, size, mtime) of loaded files
     _staging/<id>/     parsed lines of one load, removed when the load ends
 
@@ -18,12 +18,14 @@ Modes:
   from *all* its current files and overwrites only its own partitions, so a
   re-loaded file is never counted twice. A month left without rows for a
   table gets an empty partition.
-* ``append``: rows of the changed files are appended and nothing is
-  removed, which counts a re-loaded file's runs again.
+* ``append``: rows of the changed files are added and no earlier row is
+  removed, which counts a re-loaded file's runs again. The rows lie in
+  partitions of their own, ``load=N``, where N is the ledger snapshot that
+  the load started from; ``full`` and ``replace`` write ``load=0``.
 
 The ledger snapshot is written after all table writes, so a load stopped at
-any point is finished by simply running it again (``replace`` rewrites the
-same partitions with the same content).
+any point is finished by simply running it again: a second attempt starts from
+the same snapshot and replaces the partitions of the first.
 """
 
 from __future__ import annotations
@@ -79,7 +81,11 @@ def read_table(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
     """One warehouse table (empty when it was never written)."""
     if not fs.exists(spark, wh.table(name)):
         return spark.createDataFrame([], TABLE_SCHEMAS[name])
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(wh.table(name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(wh.table(name)).select(*columns_of(name))
+
+
+def columns_of(name: str) -> list[str]:
+    return [c.split()[0] for c in TABLE_SCHEMAS[name].split(", ")]
 
 
 def stage_lines(lines: DataFrame) -> DataFrame:
@@ -97,8 +103,11 @@ def stage_lines(lines: DataFrame) -> DataFrame:
     return normalize_values(values, extra=("is_run", "raw_text", "src_path"))
 
 
-def _write_outputs(stage: DataFrame, wh: Warehouse, mode: str, months=None,
+def _write_outputs(stage: DataFrame, wh: Warehouse, replaced: list[str] | None = None, load: int = 0,
                    stop_after: str | None = None) -> None:
+    """Write the tables and the quarantine of the staged lines. Without
+    ``replaced`` all earlier rows go. Otherwise those in the partitions that
+    match one of these patterns go, also where no new rows take their place."""
     events = stage.where(F.col("is_run"))
     frames = {name: BUILDERS[name](events) for name in TABLE_NAMES}
     frames["quarantine"] = (stage.where(~F.col("is_run"))
@@ -106,35 +115,19 @@ def _write_outputs(stage: DataFrame, wh: Warehouse, mode: str, months=None,
                                     F.col("raw_text").alias("text"),
                                     "year", "month"))
     spark = stage.sparkSession
-    empty_months = {}
-    if mode == "replace":
-        # Months that a table will have no rows for must be emptied
-        # explicitly; find them for all outputs in one job (a handful of
-        # (table, year, month) rows at most).
-        present = None
-        for name in OUTPUTS:
-            part = frames[name].select(F.lit(name).alias("t"), "year", "month").distinct()
-            present = part if present is None else present.unionByName(part)
-        seen = {(r[0], r[1], r[2]) for r in present.collect()}
-        for name in OUTPUTS:
-            empty_months[name] = sorted((y, m) for y, m in set(months)
-                                        if (name, y, m) not in seen)
     for name in OUTPUTS:
-        cols = [c.split()[0] for c in TABLE_SCHEMAS[name].split(", ")]
-        df = frames[name].select(*cols).hint("rebalance", "year", "month")
-        writer = df.write.partitionBy("year", "month")
-        if mode == "full":
-            writer.mode("overwrite").parquet(wh.table(name))
-        elif mode == "append":
-            writer.mode("append").parquet(wh.table(name))
-        else:
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .parquet(wh.table(name))
-            if empty_months[name]:
-                empty = spark.createDataFrame([], ", ".join(TABLE_SCHEMAS[name].split(", ")[:-2]))
-                for year, month in empty_months[name]:
-                    empty.write.mode("overwrite").parquet(
-                        f"{wh.table(name)}/year={year}/month={month}")
+        held = lambda: {k: v for pattern in replaced or [] for k, v in fs.first_files(spark, f"{wh.table(name)}/{pattern}").items()}
+        before = held()
+        df = frames[name].select(*columns_of(name), F.lit(load).cast("bigint").alias("load")).hint("rebalance", "year", "month")
+        writer = df.write.partitionBy("year", "month", "load").mode("overwrite")
+        if replaced is not None:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(wh.table(name))
+        after = held()
+        empty = spark.createDataFrame([], ", ".join(TABLE_SCHEMAS[name].split(", ")[:-2]))
+        for partition, first in before.items():
+            if after.get(partition) == first:
+                empty.write.mode("overwrite").parquet(partition)
         if stop_after == name:
             raise LoadStopped(f"stopped after writing {name}")
 
@@ -146,11 +139,11 @@ def _stage(lines: DataFrame, wh: Warehouse) -> tuple[DataFrame, str]:
     return spark.read.parquet(path), path
 
 
-def _load(lines: DataFrame, wh: Warehouse, mode: str, months=None,
+def _load(lines: DataFrame, wh: Warehouse, replaced: list[str] | None = None, load: int = 0,
           stop_after: str | None = None) -> None:
     stage, stage_path = _stage(lines, wh)
     try:
-        _write_outputs(stage, wh, mode, months, stop_after)
+        _write_outputs(stage, wh, replaced, load, stop_after)
     finally:
         fs.remove_own(lines.sparkSession, stage_path)
 
@@ -178,7 +171,7 @@ def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
 def full_load(lines: DataFrame, files: DataFrame, wh: Warehouse) -> int:
     """Load every listed file; rebuild the tables and write a fresh ledger.
     Returns the number of listed files (empty ones included)."""
-    _load(_lines_of(lines, files), wh, "full")
+    _load(_lines_of(lines, files), wh)
     L.write_ledger(files, wh.ledger_dir)
     return files.count()
 
@@ -188,7 +181,7 @@ def seed(lines: DataFrame, files: DataFrame, ledger: DataFrame, wh: Warehouse) -
     files that match ``ledger`` exactly, with ``ledger`` as the ledger."""
     matched = files.join(ledger.select("path", "size", "mtime"), ["path", "size", "mtime"],
                          "left_semi")
-    _load(_lines_of(lines, matched), wh, "full")
+    _load(_lines_of(lines, matched), wh)
     L.write_ledger(ledger, wh.ledger_dir)
     return matched.count()
 
@@ -206,7 +199,7 @@ def rebuild(lines: DataFrame, files: DataFrame, wh: Warehouse, months,
     months = sorted(set(months))
     month_files = files.where(_month_filter(months))
     month_lines = _lines_of(_lines_in_months(lines, months), month_files)
-    _load(month_lines, wh, "replace", months, stop_after)
+    _load(month_lines, wh, [f"year={y}/month={m}/load=*" for y, m in months], stop_after=stop_after)
 
 
 def incremental_load(lines: DataFrame, files: DataFrame, wh: Warehouse,
@@ -224,7 +217,8 @@ def incremental_load(lines: DataFrame, files: DataFrame, wh: Warehouse,
         if n == 0:
             return 0
         if mode == "append":
-            _load(_lines_of(lines, changed), wh, "append", stop_after=stop_after)
+            load = L.snapshot_number(spark, wh.ledger_dir)
+            _load(_lines_of(lines, changed), wh, [f"year=*/month=*/load={load}"], load, stop_after)
         else:
             rebuild(lines, files, wh, affected_months(changed), stop_after)
         L.write_ledger(L.upsert(ledger, changed), wh.ledger_dir)

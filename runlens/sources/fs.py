@@ -26,6 +26,27 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """Location, size and whole-second modification time of every file that
+    matches a glob pattern, empty files and names beginning with ``_`` or
+    ``.`` included (Spark's own listings leave these out)."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    return [(st.getPath().toString(), st.getLen(), st.getModificationTime() // 1000)
+            for st in fs.globStatus(hpath) or [] if st.isFile()]
+
+
+def first_files(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """Name of the first file in every non-empty folder that matches a glob
+    pattern. A folder whose content Spark has replaced has another one."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    found = {}
+    for st in fs.globStatus(hpath) or []:
+        files = fs.listStatus(st.getPath())
+        if len(files):
+            found[st.getPath().toString()] = files[0].getPath().getName()
+    return found
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run (for
     example a staging table once its contents are written elsewhere)."""

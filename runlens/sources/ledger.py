@@ -31,6 +31,13 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return spark.read.schema(FILE_SCHEMA).parquet(f"{ledger_dir}/{snaps[-1]}")
 
 
+def snapshot_number(spark: SparkSession, ledger_dir: str) -> int:
+    """Number of the newest committed snapshot, 1 when there is none. It
+    changes only when a load or cleaning pass has ended."""
+    snaps = _committed(spark, ledger_dir)
+    return int(snaps[-1].split("=")[1]) if snaps else 1
+
+
 def write_ledger(ledger: DataFrame, ledger_dir: str) -> str:
     """Write ``ledger`` as a new snapshot; it replaces the previous one only
     once completely written."""
