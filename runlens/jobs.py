@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from .operators import analytics as A
 from .operators import approx as Ax
+from .operators import balance as B
 from .operators import insights as I
 from .operators import mappings as M
 from .operators import model as Mo
@@ -38,11 +39,12 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Events narrowed to the run outcome columns plus ``columns``, written
-    once with ``checkpoint()``. Jobs that pair a child table with runs read
-    both sides from it instead of parsing every line twice."""
-    checkpoint_root(spark)
+    once below the checkpoint folder. Jobs that read events several times read
+    the columns they need from there instead of parsing every line again."""
     keep = ["play_id", "year", "month", "victory", "ascension_level", *columns]
-    return events(spark, data_dir).select(*keep).checkpoint()
+    narrow, path = events(spark, data_dir).select(*keep), scratch_path(spark, "events")
+    narrow.write.parquet(path)
+    return spark.read.schema(narrow.schema).parquet(path)
 
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +92,8 @@ def pack_win_rate(spark: SparkSession, data_dir: str, min_runs: int = 100) -> Da
 
 
 def card_pick_rate(spark: SparkSession, data_dir: str, min_seen: int = 200) -> DataFrame:
-    return I.card_pick_rate(cards_table(spark, data_dir), min_seen)
+    offers = T.card_offers(events(spark, data_dir)).withColumn("context", F.lit("choice"))
+    return I.card_pick_rate(offers, min_seen)
 
 
 def card_win_rate(spark: SparkSession, data_dir: str, min_decks: int = 200) -> DataFrame:
@@ -225,6 +228,12 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _files_loaded(spark, n)
 
 
+def load_unique_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every game once, by its latest post; returns the runs loaded."""
+    wh = Ld.Warehouse(scratch_path(spark, "warehouse"))
+    return Ld.load_unique_runs(S.run_lines(spark, data_dir), S.log_files(spark, data_dir), wh)
+
+
 def _seeded(spark: SparkSession, data_dir: str) -> Ld.Warehouse:
     wh = Ld.Warehouse(scratch_path(spark, "warehouse"))
     Ld.seed(S.run_lines(spark, data_dir), S.log_files(spark, data_dir),
@@ -276,6 +285,32 @@ def _events_with_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_values(run_values(S.run_lines(spark, data_dir)), extra=("path",))
 
 
+def host_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each host's posts that are exact resends."""
+    posts = normalize_values(run_values(S.run_lines(spark, data_dir), ("line_id", "path", "text")), extra=("text",))
+    return Q.host_duplicate_rate(posts.select("host", "text"))
+
+
+def event_schema_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that clients send, with its JSON types, per month."""
+    return Q.event_schema_by_month(S.run_lines(spark, data_dir))
+
+
+def pick_order_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick rate of each card by the place of the reward in the run."""
+    return B.pick_order_position(events(spark, data_dir))
+
+
+def card_release_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's pick rate in a release beside that of the release before."""
+    return B.card_release_shift(shared_events(spark, data_dir, "pmversion", "card_choices"))
+
+
+def card_synergy_lift(spark: SparkSession, data_dir: str, min_decks: int = 200) -> DataFrame:
+    """Card pairs of final decks whose win rate differs from their cards' own."""
+    return B.card_synergy_lift(B.final_decks(shared_events(spark, data_dir, "line_id", "master_deck")), min_decks)
+
+
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.monthly_volume(S.run_lines(spark, data_dir), S.log_files(spark, data_dir))
 

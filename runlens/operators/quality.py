@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import coerce as C
@@ -72,6 +72,37 @@ def host_activity(runs: DataFrame) -> DataFrame:
                     (F.col("runs") / F.col("_all")).alias("share")))
 
 
+def host_duplicate_rate(posts: DataFrame) -> DataFrame:
+    """Posts per host (``posts``: host, text of each run) and how many repeat
+    an earlier one character for character. Texts are counted by their digest
+    first, so a busy host spreads over all tasks."""
+    texts = posts.groupBy("host", F.sha2("text", 256).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
+    resends = F.sum(F.col("n") - 1)
+    return texts.groupBy("host").agg(F.sum("n").alias("posts"), resends.alias("resends"), (resends / F.sum("n")).alias("resend_rate"))
+
+
+def event_schema_by_month(lines: DataFrame) -> DataFrame:
+    """Every key of the runs' objects and of their events, known to the loader
+    or not, with its JSON types: runs and share of the month's runs."""
+    at = lambda path: F.try_variant_get("v", path, "variant")
+    objects = F.array(F.struct(F.lit("line").alias("level"), at("$.v").alias("o")), F.struct(F.lit("event").alias("level"), at("$.v.event").alias("o")))
+    levels = run_values(lines).select(path_year(), path_month(), F.explode(objects).alias("x")).select("year", "month", "x.*")
+    # An object without keys leaves one row without a key, so that its run is counted.
+    keys = (levels.where((F.col("level") == "line") | F.schema_of_variant("o").startswith("OBJECT"))
+            .lateralJoin(lines.sparkSession.tvf.variant_explode_outer(F.col("o").outer())))
+    first = (F.col("level") == "line") & (F.coalesce("pos", F.lit(0)) == 0)
+    counts = (keys.groupBy("year", "month", "level", F.col("key").alias("field"), _json_type(F.col("value")).alias("type"))
+              .agg(F.count(F.lit(1)).alias("runs"), F.count_if(first).alias("first")))
+    everything = F.sum("first").over(Window.partitionBy("year", "month"))
+    return (counts.withColumn("share", F.col("runs") / everything).where("field is not null")
+            .select("year", "month", "level", "field", "type", "runs", "share"))
+
+
+def _json_type(value: F.Column) -> F.Column:
+    kind = C.kind(value)
+    return F.when(kind.isin("integer", "decimal"), "number").otherwise(kind)
+
+
 FIELD_PATHS = {
     "time": ".time",
     "victory": ".event.victory",
@@ -192,3 +223,24 @@ FROM statuses GROUP BY field"""
 
 # Reference SQL (DuckDB) for the per-field value kinds.
 FIELD_TYPE_VIOLATIONS_SQL = _field_type_violations_sql()
+
+HOST_DUPLICATE_RATE_SQL = _sql("""
+, posts AS (SELECT e.host, l.text FROM events e JOIN run_lines l USING (line_id))
+SELECT host, COUNT(*) AS posts, COUNT(*) - COUNT(DISTINCT text) AS resends,
+       (COUNT(*) - COUNT(DISTINCT text)) / COUNT(*) AS resend_rate
+FROM posts GROUP BY host""")
+
+EVENT_SCHEMA_BY_MONTH_SQL = _sql("""
+, objects AS (
+  SELECT year, month, 'line' AS level, s AS o FROM run_line_values
+  UNION ALL
+  SELECT year, month, 'event', CAST(json_extract(s, '$.event') AS VARCHAR) FROM run_line_values
+  WHERE json_type(s, '$.event') = 'OBJECT'),
+months AS (SELECT year, month, COUNT(*) AS runs FROM run_line_values GROUP BY ALL)
+SELECT o.year, o.month, o.level, k.key AS field,
+       CASE k.type WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string'
+                   WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS type,
+       COUNT(*) AS runs, COUNT(*) / ANY_VALUE(m.runs) AS share
+FROM objects o, json_each(o.o) k, months m
+WHERE m.year = o.year AND m.month = o.month
+GROUP BY o.year, o.month, o.level, k.key, 5""")

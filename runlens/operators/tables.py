@@ -97,6 +97,19 @@ def cards(events: DataFrame) -> DataFrame:
                     base_card_id("r.card_id").alias("card_id"), "r.picked"))
 
 
+def card_offers(events: DataFrame, *keep: str) -> DataFrame:
+    """The ``choice`` rows of :func:`cards` alone, with the columns ``keep`` of
+    the run and the place of the reward in the run's list, from 1: position,
+    card_id, picked."""
+    row = "array<struct<position:int,card_id:string,picked:boolean>>"
+    offer = lambda i, card, picked: F.struct((i + 1).alias("position"), card.alias("card_id"), F.lit(picked).alias("picked"))
+    rows = F.flatten(F.transform(_list(F.col("card_choices")), lambda c, i: F.concat(
+        F.when(is_card_pick(c["picked"]), F.array(offer(i, c["picked"], True))).otherwise(F.array()).cast(row),
+        F.transform(_list(c["not_picked"]), lambda x: offer(i, x, False)).cast(row))))
+    return (events.select(*keep, F.explode(rows).alias("r"))
+            .select(*keep, "r.position", base_card_id("r.card_id").alias("card_id"), "r.picked"))
+
+
 BUILDERS = {
     "runs": runs,
     "master_deck": master_deck,

@@ -3,6 +3,7 @@
 Layout below a warehouse root::
 
     runs/ master_deck/ packs_present/ pack_choices/ cards/   year=YYYY/month=M/load=N/
+    _files/ _games/    what a load of a folder or of unique runs took in
     quarantine/        non-run lines (line_id, path, text),  year=YYYY/month=M/load=N/
     _ledger/           snapshots of (path, size, mtime) of loaded files
     _staging/<id>/     parsed lines of one load, removed when the load ends
@@ -38,10 +39,11 @@ from pyspark.sql import functions as F
 
 from ..functions.json import allow_repeated_keys, is_blank, is_object_text, strip_space, wrapped_value
 from ..operators.mappings import broadcast_if_small
-from ..operators.normalize import normalize_values, path_month, path_year
+from ..operators.normalize import normalize_values, path_date, path_month, path_year
 from ..operators.tables import BUILDERS, TABLE_NAMES
 from ..sources import fs
 from ..sources import ledger as L
+from ..sources.manifest import file_manifest, list_log_files, read_log_lines
 
 TABLE_SCHEMAS = {
     "runs": ("play_id string, ts timestamp, host string, victory boolean, ascension_level int, "
@@ -164,24 +166,75 @@ def _lines_in_months(lines: DataFrame, months) -> DataFrame:
     return lines.where(_month_filter(months))
 
 
-def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the listed ``files``."""
     return lines.join(broadcast_if_small(files.select("path").distinct()), "path", "left_semi")
 
 
 def full_load(lines: DataFrame, files: DataFrame, wh: Warehouse) -> int:
     """Load every listed file; rebuild the tables and write a fresh ledger.
     Returns the number of listed files (empty ones included)."""
-    _load(_lines_of(lines, files), wh)
+    _load(lines_of(lines, files), wh)
     L.write_ledger(files, wh.ledger_dir)
     return files.count()
 
 
+def load_folder(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
+    """Load a folder of day files as it lies on disk, like :func:`full_load`.
+    Returns what was loaded of each file: path, size, year, month, lines
+    (blank ones included) and runs."""
+    files, lines = list_log_files(spark, root), read_log_lines(spark, root)
+    stage, stage_path = _stage(lines, wh)
+    try:
+        _write_outputs(stage, wh)
+        runs = stage.where("is_run").groupBy(F.col("src_path").alias("path")).agg(F.count(F.lit(1)).alias("runs"))
+        total = lines.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
+        summary = (file_manifest(files).join(total, "path", "left").join(runs, "path", "left")
+                   .select("path", "size", "year", "month", F.coalesce("lines", F.lit(0)).alias("lines"), F.coalesce("runs", F.lit(0)).alias("runs")))
+        summary_path = f"{wh.root}/_files/{uuid.uuid4().hex}"
+        summary.write.parquet(summary_path)
+    finally:
+        fs.remove_own(spark, stage_path)
+    L.write_ledger(files, wh.ledger_dir)
+    return spark.read.schema(summary.schema).parquet(summary_path)
+
+
+def load_unique_runs(lines: DataFrame, files: DataFrame, wh: Warehouse) -> DataFrame:
+    """Like :func:`full_load`, but with every game once. Of the runs with the
+    same play_id only the latest post is loaded: the one in the file of the
+    latest day, there the one with the largest line_id. Runs without a play_id
+    (NULL or empty) are all loaded. Returns the loaded runs: line_id, play_id
+    and posts, the number of runs of that game."""
+    spark = lines.sparkSession
+    stage, stage_path = _stage(lines_of(lines, files), wh)
+    unique_path = wh.staging()
+    summary_path = f"{wh.root}/_games/{uuid.uuid4().hex}"
+    try:
+        runs = stage.where("is_run").select("line_id", "play_id", path_date("src_path").alias("day"))
+        named = F.col("play_id").isNotNull() & (F.col("play_id") != "")
+        # Games are reduced to their latest post by an aggregation, which
+        # counts a hot play_id before it moves; runs without one stay put.
+        latest = (runs.where(named).groupBy("play_id").agg(F.max(F.struct("day", "line_id")).alias("post"), F.count(F.lit(1)).alias("posts"))
+                  .select("post.line_id", "play_id", "posts"))
+        alone = runs.where(~F.coalesce(named, F.lit(False))).select("line_id", "play_id", F.lit(1).cast("bigint").alias("posts"))
+        latest.unionByName(alone).write.parquet(summary_path)
+        standing = spark.read.parquet(summary_path)
+        unique = stage.where("is_run").join(standing.select("line_id"), "line_id", "left_semi").unionByName(stage.where("not is_run"))
+        unique.write.parquet(unique_path)
+        _write_outputs(spark.read.parquet(unique_path), wh)
+    finally:
+        for path in (stage_path, unique_path):
+            fs.remove_own(spark, path)
+    L.write_ledger(files, wh.ledger_dir)
+    return standing
+
+
 def seed(lines: DataFrame, files: DataFrame, ledger: DataFrame, wh: Warehouse) -> int:
     """Build the warehouse a previous load left behind: the lines of the
     files that match ``ledger`` exactly, with ``ledger`` as the ledger."""
     matched = files.join(ledger.select("path", "size", "mtime"), ["path", "size", "mtime"],
                          "left_semi")
-    _load(_lines_of(lines, matched), wh)
+    _load(lines_of(lines, matched), wh)
     L.write_ledger(ledger, wh.ledger_dir)
     return matched.count()
 
@@ -198,7 +251,7 @@ def rebuild(lines: DataFrame, files: DataFrame, wh: Warehouse, months,
     """Overwrite the given months of every table from all their current files."""
     months = sorted(set(months))
     month_files = files.where(_month_filter(months))
-    month_lines = _lines_of(_lines_in_months(lines, months), month_files)
+    month_lines = lines_of(_lines_in_months(lines, months), month_files)
     _load(month_lines, wh, [f"year={y}/month={m}/load=*" for y, m in months], stop_after=stop_after)
 
 
@@ -218,7 +271,7 @@ def incremental_load(lines: DataFrame, files: DataFrame, wh: Warehouse,
             return 0
         if mode == "append":
             load = L.snapshot_number(spark, wh.ledger_dir)
-            _load(_lines_of(lines, changed), wh, [f"year=*/month=*/load={load}"], load, stop_after)
+            _load(lines_of(lines, changed), wh, [f"year=*/month=*/load={load}"], load, stop_after)
         else:
             rebuild(lines, files, wh, affected_months(changed), stop_after)
         L.write_ledger(L.upsert(ledger, changed), wh.ledger_dir)

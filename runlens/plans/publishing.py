@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from ..operators import insights as I
 from ..operators import reports as R
+from ..operators.mappings import card_mappings
+from .loading import Warehouse, read_table
 
 PREVIEW_ROWS = 10
 
@@ -98,3 +100,20 @@ def preview(reports: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def publish_from_warehouse(spark: SparkSession, wh: Warehouse, pack_cards: DataFrame, card_rarity: DataFrame, out_dir: str,
+                           min_support: int = 1, include_overall: bool = True) -> DataFrame:
+    """Build all reports from the tables of a warehouse and the two card
+    lookups, publish them, and return every published row: title, row_index
+    from 1, and cells (strings in header order, NULL for a NULL value)."""
+    runs, packs_present, pack_choices, cards = (read_table(spark, wh, name) for name in ("runs", "packs_present", "pack_choices", "cards"))
+    reports = build_reports(runs, packs_present, pack_choices, cards, card_mappings(pack_cards, card_rarity), min_support, include_overall)
+    publish(spark, reports, out_dir)
+    result = None
+    for name in reports:
+        rows = spark.read.parquet(f"{report_folder(out_dir, R.TITLES[name])}/rows")
+        part = rows.select(F.lit(R.TITLES[name]).alias("title"), "row_order", _cells(rows.drop("row_order")).alias("cells"))
+        result = part if result is None else result.unionByName(part)
+    place = F.row_number().over(Window.partitionBy("title").orderBy("row_order"))
+    return result.select("title", place.alias("row_index"), "cells")

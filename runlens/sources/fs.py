@@ -26,6 +26,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a glob pattern."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    return bool(fs.globStatus(hpath))
+
+
 def list_files(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
     """Location, size and whole-second modification time of every file that
     matches a glob pattern, empty files and names beginning with ``_`` or

@@ -4,6 +4,7 @@ import pytest
 
 from runlens import jobs
 from runlens.operators import analytics as A
+from runlens.operators import balance as B
 from runlens.operators import mappings as M
 from runlens.operators import quality as Q
 from runlens.plans import cleaning as Cl
@@ -38,6 +39,11 @@ CASES = [
     ("pack_head_to_head", A.PACK_HEAD_TO_HEAD_SQL),
     ("card_head_to_head", A.CARD_HEAD_TO_HEAD_SQL),
     ("pack_pair_win_rate", A.PACK_PAIR_WIN_RATE_SQL),
+    ("host_duplicate_rate", Q.HOST_DUPLICATE_RATE_SQL),
+    ("event_schema_by_month", Q.EVENT_SCHEMA_BY_MONTH_SQL),
+    ("pick_order_position", B.PICK_ORDER_POSITION_SQL),
+    ("card_release_shift", B.CARD_RELEASE_SHIFT_SQL),
+    ("card_synergy_lift", B.CARD_SYNERGY_LIFT_SQL),
 ]
 
 
