@@ -8,7 +8,7 @@ their Jaccard similarity is estimated, corrected for chance agreement, and
 clearly different pairs are dropped. The others are confirmed on the full sets.
 
 Documents with equal sets are one from the start, so copies cost nothing. Within
-a band's group every member is compared with one leader, picked anew per band.
+a band's group every member is compared with one leader, picked by a hash.
 Members that aren't close to it choose another leader among themselves, round
 after round, until each has met a close one or is alone: common passages can fill
 a band with documents that have little else in common. Members of a family of
@@ -133,10 +133,11 @@ def banded(sets: DataFrame) -> DataFrame:
 
 def with_leaders(bands: DataFrame) -> DataFrame:
     """Members of bands that several documents share, each with the band's leader
-    and size. ``family`` names a document whose family the member is in, if that is
+    and size. Leaders come from a hash of the document alone, so documents that
+    share many bands mostly meet one leader in all of them. ``family`` names a document whose family the member is in, if that is
     known: a band of one family needs no leader, as families are compared as a whole."""
     leaders = bands.groupBy("band").agg(
-        F.min(F.struct(F.xxhash64("doc_id", "band"), "doc_id"))["doc_id"].alias("leader"), F.count("*").alias("n"),
+        F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("leader"), F.count("*").alias("n"),
         ((F.count("family") == F.count("*")) & (F.min("family") == F.max("family"))).alias("together"))
     return bands.join(leaders.filter("n > 1 and not together").drop("together"), "band")
 
@@ -236,8 +237,10 @@ class Candidates:
 
     def _not_close(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
         """Members that still need another leader."""
-        found = (members.filter("doc_id != leader").withColumns({"a": F.least("doc_id", "leader"), "b": F.greatest("doc_id", "leader")})
-                 .join(pairs, ["a", "b"]).filter(F.col("similarity") < self.close))
+        met = (members.filter("doc_id != leader").groupBy("doc_id", "leader").agg(F.collect_list(F.struct("band", "family")).alias("bands"))
+               .withColumns({"a": F.least("doc_id", "leader"), "b": F.greatest("doc_id", "leader")}))
+        found = (met.join(pairs, ["a", "b"]).filter(F.col("similarity") < self.close)
+                 .select("doc_id", "leader", "similarity", F.inline("bands")))
         return found.select("doc_id", "band", F.coalesce("family", F.when(F.col("similarity") >= FAMILY, F.col("leader"))).alias("family"))
 
     def _among_themselves(self, sets: DataFrame, members: DataFrame, rows: int) -> DataFrame:
