@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from runlens.llm import exchange, tables
 from runlens.llm.exchange import ANSWERS, BLOCK, QUESTIONS, Shares
-from runlens.llm.tokens import Words, windows
+from runlens.llm.tokens import Words, pieces, windows
 
 END = np.uint64(0x5851F42D4C957F2D)
 LEVELS = 64  # powers of two that counts of a context fall into
@@ -40,15 +40,21 @@ class Tokens:
     """Hashes of all words and word pairs of a block, text after text."""
 
     def __init__(self, rows: pa.Table, shares: Shares) -> None:
-        found = Words(rows["text"].cast(pa.large_string()).combine_chunks(), lower=True)
-        self.first = found.first + np.arange(len(found.first))  # with an end mark after each text
-        words = np.full(self.first[-1] + 1, END)  # and one before all
-        words[1 + np.arange(len(found.start)) + found.text_of()] = found.hashes()
-        self.words, self.pairs = shares.round(words[1:]), shares.round(windows(words, 2))
+        ends, parts = [np.zeros(1, np.int64)], [np.array([END])]  # an end mark before all
+        for batch in pieces(iter(rows.select(["text"]).to_batches()), "text"):
+            found = Words(batch["text"], lower=True)
+            places = found.first + np.arange(len(found.first))  # with an end mark after each text
+            part = np.full(places[-1], END)
+            part[np.arange(len(found.start)) + found.text_of()] = found.hashes()
+            parts.append(part)
+            ends.append(places[1:] + ends[-1][-1])
+        self.first, self.shares, self._words = np.concatenate(ends), shares, np.concatenate(parts)
         self.trained = np.repeat(rows["trained"].to_numpy(), np.diff(self.first))
 
     def steps(self) -> Iterator[np.ndarray]:
-        return iter((self.words, self.pairs))
+        """First the words, then the pairs, each made when it is its turn."""
+        yield self.shares.round(self._words[1:])
+        yield self.shares.round(windows(self._words, 2))
 
 
 def _totals(questions: pa.Table) -> pa.Table:
@@ -87,8 +93,8 @@ def count_words(docs: DataFrame, trained: Column, block_bytes: int = exchange.BL
     def look_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, columns = Tokens(rows, shares), []
         for step, keys in enumerate(tokens.steps()):
-            counts = exchange.answers_of(answers, step, TOTAL)
-            columns.append(pa.ListArray.from_arrays(pa.array(tokens.first, pa.int32()), counts[np.searchsorted(np.unique(keys), keys)]))
+            _, place = np.unique(keys, return_inverse=True)
+            columns.append(pa.ListArray.from_arrays(pa.array(tokens.first, pa.int32()), exchange.answers_of(answers, step, TOTAL)[place]))
         fresh = sum(f for f, s in zip(answers["fresh"].to_pylist(), answers["step"].to_pylist()) if s == 0)
         return pa.table({"doc_id": rows["doc_id"], "trained": rows["trained"], "words": columns[0], "pairs": columns[1],
                          "fresh": pa.array([fresh] + [0] * (len(rows) - 1), pa.int64())})
