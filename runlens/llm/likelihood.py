@@ -31,6 +31,7 @@ from runlens.llm.tokens import Words, pieces, windows
 END = np.uint64(0x5851F42D4C957F2D)
 LEVELS = 64  # powers of two that counts of a context fall into
 CELLS = 48  # bins for each of two probabilities, in powers of two from 1 down in halves
+SLICE = 1 << 18  # words estimated at a time; a longer text makes a slice of its own
 ROUNDS = 60  # of expectation-maximisation over the binned counts
 TOTAL = np.dtype("<i8")  # a common word of a large corpus has more than 2**32 occurrences
 COUNTED = "doc_id long, trained boolean, words array<long>, pairs array<long>, fresh long"
@@ -104,6 +105,17 @@ def count_words(docs: DataFrame, trained: Column, block_bytes: int = exchange.BL
     return blocks.cogroup(totals.groupBy(BLOCK)).applyInArrow(look_up, COUNTED)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cuts batches into runs of rows with about ``SLICE`` words, to bound memory."""
+    for batch in batches:
+        done = np.cumsum(batch["words"].value_lengths().to_numpy())
+        at = 0
+        while at < batch.num_rows:
+            upto = max(at + 1, int(np.searchsorted(done, (done[at - 1] if at else 0) + SLICE, side="right")))
+            yield batch.slice(at, upto - at)
+            at = upto
+
+
 class Interpolation:
     """Mixture weights by how often the word before was seen."""
 
@@ -128,7 +140,7 @@ class Interpolation:
     def binned(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Held-out words by level and by the size of their first two estimates."""
         sums = np.zeros((4, LEVELS * CELLS * CELLS))
-        for batch in batches:
+        for batch in _slices(batches):
             level, p, _, _ = self.estimates(batch, held_out=True)
             bins = [np.where(x > 0, np.minimum(1 - 2 * np.log2(np.maximum(x, 1e-30)), CELLS - 1), 0).astype(np.int64) for x in p[:2]]
             cell = (level * CELLS + bins[0]) * CELLS + bins[1]
@@ -151,7 +163,7 @@ class Interpolation:
         return self
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             level, p, text, words = self.estimates(batch)
             weights = self.weights[level]
             weights[level == 0, 1:] += weights[level == 0, :1] / 2  # no pair begins with an unseen word
