@@ -29,6 +29,7 @@ from runlens.llm.exchange import ANSWERS, BLOCK, QUESTIONS, Shares
 from runlens.llm.tokens import Words, pieces, windows
 
 END = np.uint64(0x5851F42D4C957F2D)
+BLOCK_BYTES = 16 << 20  # text of a block; a larger one asks about fewer words and pairs in all
 LEVELS = 64  # powers of two that counts of a context fall into
 CELLS = 48  # bins for each of two probabilities, in powers of two from 1 down in halves
 SLICE = 1 << 18  # words estimated at a time; a longer text makes a slice of its own
@@ -73,7 +74,7 @@ def _totals(questions: pa.Table) -> pa.Table:
     return pa.concat_tables(parts)
 
 
-def count_words(docs: DataFrame, trained: Column, block_bytes: int = exchange.BLOCK_BYTES,
+def count_words(docs: DataFrame, trained: Column, block_bytes: int = BLOCK_BYTES,
                 share_bytes: int = exchange.SHARE_BYTES) -> DataFrame:
     """For every text the counts, among the rows where ``trained`` holds, of
     each of its words and of each word with the one before it."""
