@@ -443,7 +443,10 @@ def _warehouse_reports(spark: SparkSession, data_dir: str, min_support: int,
     """Load the logs into a warehouse below the checkpoint folder (one parse
     of the lines) and build the eight reports from its tables."""
     wh = Ld.Warehouse(scratch_path(spark, "warehouse"))
-    Ld.full_load(S.run_lines(spark, data_dir), S.log_files(spark, data_dir), wh)
+    lines = S.run_lines(spark, data_dir)
+    # Reports cover every line, also of files that the listing lacks.
+    files = lines.select("path", F.lit(0).cast("bigint").alias("size"), F.lit(0).cast("bigint").alias("mtime")).distinct()
+    Ld.full_load(lines, files, wh)
     t = {name: Ld.read_table(spark, wh, name) for name in T.TABLE_NAMES}
     return P.build_reports(t["runs"], t["packs_present"], t["pack_choices"], t["cards"],
                            card_mappings(spark, data_dir), min_support, include_overall)
