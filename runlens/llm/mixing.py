@@ -3,9 +3,14 @@
 A classifier fitted on a labelled table gives each document a probability for
 every domain. Each document then gets a rate, how often it should be read in
 training, so that the expected tokens of each domain meet its share of the
-whole. The rates are the non-negative least-squares solution nearest to reading
-everything once, found by projected gradient descent: one aggregation over all
-documents per step, and only a number per domain on the driver.
+whole. The rates are the non-negative ones for which
+
+    sum over domains of (share - target)^2 + PENALTY * mean over tokens of (rate - 1)^2
+
+is least. Without the penalty the shares could come closer still, by reading a
+few very pure documents hundreds of times. The solution is found by projected
+gradient steps scaled by the curvature: one aggregation over all documents per
+step, and only a few numbers per pair of domains on the driver.
 
 The classifier is fitted on at most ``SAMPLE`` labelled rows, chosen by a hash
 of the row's id: one half finds words that tell domains apart, the other weighs
@@ -34,7 +39,9 @@ BEGINNING = 4  # bytes of a word's beginning, which inflected forms share
 SAMPLE = 8_000  # labelled rows that the classifier is fitted on
 TELLING = 5.0  # standard deviations by which a word's share in a domain must stand out
 SEEN = 8  # texts that a word must be in to tell domains apart
-STEPS, EXACT = 60, 1e-4  # most steps, and the change of a domain's total that ends them
+PENALTY = 1e-4  # weight of rates away from one
+EXACT = 1e-9  # error of the optimality condition, in shares, at which the rates are final
+STEPS = 200  # that are never needed; a fit that isn't final by then fails
 
 #: Target share of all tokens by domain.
 TARGETS = {"good": 0.95, "low": 0.05, "toxic": 0.0}
@@ -165,39 +172,60 @@ def with_domains(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
     return docs.mapInArrow(_belongs(docs.sparkSession.sparkContext.broadcast(classifier)), schema)
 
 
-def rate_after(steps: list[list[float]]) -> Column:
-    """A document's rate after some steps: each moves it by its share in the
-    domains' errors, and none below zero."""
-    if not steps:
-        return F.lit(1.0)
-    move = lambda step: sum(F.col("domains")[k] * step[k] for k in range(len(steps[0])))
-    return F.aggregate(F.array(*[F.array(*map(F.lit, step)) for step in steps]), F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - move(step)))
-
-
-def fit_rates(docs: DataFrame, targets: list[float]) -> list[list[float]]:
-    """Steps for :func:`rate_after` by which the domains of ``docs`` (n_tokens,
-    domains) reach ``targets``, shares of all tokens.
-
-    Errors are measured relative to what each domain has to offer. With steps in
-    proportion to them the sum of squares can't grow, as posteriors add up to one."""
-    totals = lambda steps: [x or 0.0 for x in docs.withColumn("rate", rate_after(steps)).agg(
-        *[F.sum(F.col("n_tokens") * F.col("rate") * F.col("domains")[k]) for k in range(len(targets))]).first()]
-    offered = totals([])
-    wanted = [share * sum(offered) for share in targets]
-    steps, now = [], offered
-    while len(steps) < STEPS:
-        steps.append([(have - want) / max(offer, 1e-9) if offer else 0.0 for have, want, offer in zip(now, wanted, offered)])
-        before, now = now, totals(steps)
-        if max(abs(a - b) for a, b in zip(before, now)) <= EXACT * max(sum(offered), 1):
-            break
-    return steps
+def rate_at(prices: list[float]) -> Column:
+    """A document's rate, given what each domain's tokens cost: one less the
+    cost of its tokens, and never below zero."""
+    return F.greatest(F.lit(0.0), F.lit(1.0) - sum(F.col("domains")[k] * float(price) for k, price in enumerate(prices)))
+
+
+def fit_rates(docs: DataFrame, targets: list[float], penalty: float = PENALTY) -> list[float]:
+    """Prices for :func:`rate_at` that bring the domains of ``docs`` (n_tokens,
+    domains) to ``targets``, shares of all tokens.
+
+    At the least sum of squares, no rate above zero can gain by a change. This
+    makes each rate one less its posteriors times the domains' errors divided by
+    ``penalty``, cut off at zero. So a step on the rates of all documents is a
+    step on one price per domain. Steps that overshoot are halved."""
+    size, wanted = len(targets), np.array(targets, float)
+    whole = docs.agg(F.sum("n_tokens")).first()[0]
+    if not whole:
+        return [0.0] * size
+    pairs = [(j, k) for j in range(size) for k in range(j, size)]
+    belongs = [F.col("domains")[k] for k in range(size)]
+
+    def at(prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """What the steps bring down, its slope, and its curvature."""
+        read = F.col("n_tokens") * F.col("rate")
+        used = F.when(F.col("rate") > 0, F.col("n_tokens")).otherwise(0)
+        sums = docs.withColumn("rate", rate_at(prices.tolist())).agg(
+            F.sum(read * F.col("rate")), *[F.sum(read * x) for x in belongs], *[F.sum(used * belongs[j] * belongs[k]) for j, k in pairs]).first()
+        squares, shares, shared = sums[0] / whole, np.array(sums[1:size + 1]) / whole, np.array(sums[size + 1:]) / whole
+        curvature = penalty * np.eye(size)
+        for (j, k), value in zip(pairs, shared):
+            curvature[j, k] += value
+            curvature[k, j] += value if j != k else 0
+        return penalty / 2 * prices @ prices + squares / 2 + wanted @ prices, penalty * prices - shares + wanted, curvature
+
+    prices = np.zeros(size)
+    height, slope, curvature = at(prices)
+    step, length = -np.linalg.solve(curvature, slope), 1.0
+    for _ in range(STEPS):
+        if np.abs(slope).max() <= EXACT:
+            return prices.tolist()
+        tried = at(prices + length * step)
+        if tried[0] > height + 1e-4 * length * (slope @ step) + 1e-13 * abs(height):
+            length /= 2
+            continue
+        prices, (height, slope, curvature) = prices + length * step, tried
+        step, length = -np.linalg.solve(curvature, slope), 1.0
+    raise ArithmeticError(f"the rates are still off by {np.abs(slope).max():.1e} after {STEPS} steps")
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
     """``docs`` with ``n_tokens``, ``domains`` (probabilities in the order of
     ``targets``) and ``rate``, for tokens in the proportions of ``targets``."""
     rated = tables.stored(with_domains(docs.drop("rate"), fit_domains(docs, labelled, list(targets))), "domains")
-    return rated.withColumn("rate", rate_after(fit_rates(rated, list(targets.values()))))
+    return rated.withColumn("rate", rate_at(fit_rates(rated, list(targets.values()))))
 
 
 def domains_of(labels: DataFrame) -> DataFrame:
@@ -213,4 +241,4 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier = fit_domains(docs, domains_of(tables.read(spark, data_dir, "labels")), list(TARGETS))
     found = tables.stored(with_domains(docs, classifier).drop("text"), "domains")
     return found.select("doc_id", "n_tokens", *[F.col("domains")[k].alias(f"p_{name}") for k, name in enumerate(TARGETS)],
-                        rate_after(fit_rates(found, list(TARGETS.values()))).alias("rate"))
+                        rate_at(fit_rates(found, list(TARGETS.values()))).alias("rate"))
