@@ -16,10 +16,11 @@ from .operators import mappings as M
 from .operators import model as Mo
 from .operators import reports as R
 from .operators import quality as Q
+from .operators import players as Pl
 from .operators import ratings as Rt
 from .operators import tables as T
 from .operators.normalize import normalize_events as _normalize_events
-from .operators.normalize import normalize_values, run_values
+from .operators.normalize import normalize_values, path_date, run_values
 from .plans import cleaning as Cl
 from .plans import loading as Ld
 from .plans import publishing as P
@@ -311,6 +312,21 @@ def card_synergy_lift(spark: SparkSession, data_dir: str, min_decks: int = 200)
     return B.card_synergy_lift(B.final_decks(shared_events(spark, data_dir, "line_id", "master_deck")), min_decks)
 
 
+def level_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that players need for their first win at each level, every game counted once."""
+    listed = Ld.lines_of(S.run_lines(spark, data_dir), S.log_files(spark, data_dir))
+    runs = normalize_values(run_values(listed), extra=("path",)).select(
+        "line_id", "play_id", path_date().alias("day"), "host", "ts", "ascension_level", "victory")
+    standing, path = Pl.standing_runs(runs), scratch_path(spark, "standing-runs")
+    standing.write.parquet(path)
+    return Pl.level_attempts(spark.read.schema(standing.schema).parquet(path))
+
+
+def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players who come back in the months after their first run."""
+    return Pl.player_retention(events(spark, data_dir))
+
+
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.monthly_volume(S.run_lines(spark, data_dir), S.log_files(spark, data_dir))
 

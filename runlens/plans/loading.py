@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 from ..functions.json import allow_repeated_keys, is_blank, is_object_text, strip_space, wrapped_value
 from ..operators.mappings import broadcast_if_small
 from ..operators.normalize import normalize_values, path_date, path_month, path_year
+from ..operators.players import standing_runs
 from ..operators.tables import BUILDERS, TABLE_NAMES
 from ..sources import fs
 from ..sources import ledger as L
@@ -211,13 +212,7 @@ def load_unique_runs(lines: DataFrame, files: DataFrame, wh: Warehouse) -> DataF
     summary_path = f"{wh.root}/_games/{uuid.uuid4().hex}"
     try:
         runs = stage.where("is_run").select("line_id", "play_id", path_date("src_path").alias("day"))
-        named = F.col("play_id").isNotNull() & (F.col("play_id") != "")
-        # Games are reduced to their latest post by an aggregation, which
-        # counts a hot play_id before it moves; runs without one stay put.
-        latest = (runs.where(named).groupBy("play_id").agg(F.max(F.struct("day", "line_id")).alias("post"), F.count(F.lit(1)).alias("posts"))
-                  .select("post.line_id", "play_id", "posts"))
-        alone = runs.where(~F.coalesce(named, F.lit(False))).select("line_id", "play_id", F.lit(1).cast("bigint").alias("posts"))
-        latest.unionByName(alone).write.parquet(summary_path)
+        standing_runs(runs).write.parquet(summary_path)
         standing = spark.read.parquet(summary_path)
         unique = stage.where("is_run").join(standing.select("line_id"), "line_id", "left_semi").unionByName(stage.where("not is_run"))
         unique.write.parquet(unique_path)

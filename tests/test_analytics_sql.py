@@ -6,6 +6,7 @@ from runlens import jobs
 from runlens.operators import analytics as A
 from runlens.operators import balance as B
 from runlens.operators import mappings as M
+from runlens.operators import players as Pl
 from runlens.operators import quality as Q
 from runlens.plans import cleaning as Cl
 from runlens.sources import ledger as L
@@ -44,6 +45,8 @@ CASES = [
     ("pick_order_position", B.PICK_ORDER_POSITION_SQL),
     ("card_release_shift", B.CARD_RELEASE_SHIFT_SQL),
     ("card_synergy_lift", B.CARD_SYNERGY_LIFT_SQL),
+    ("level_attempts", Pl.LEVEL_ATTEMPTS_SQL),
+    ("player_retention", Pl.PLAYER_RETENTION_SQL),
 ]
 
 
@@ -56,7 +59,7 @@ def test_matches_sql_odd(spark, odd, name, sql):
 SF001 = [c for c in CASES if c[0] in {
     "changed_files", "ledger_upsert", "clean_stats", "monthly_volume", "duplicate_play_ids",
     "late_runs", "killer_counts", "card_upgrade_levels", "card_pick_rate_by_asc",
-    "card_pick_vs_win", "pack_pair_win_rate"}]
+    "card_pick_vs_win", "pack_pair_win_rate", "level_attempts", "player_retention"}]
 
 
 @pytest.mark.parametrize("name,sql", SF001, ids=[c[0] for c in SF001])
