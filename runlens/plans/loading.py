@@ -7,6 +7,7 @@ Layout below a warehouse root::
     quarantine/        non-run lines (line_id, path, text),  year=YYYY/month=M/load=N/
     _ledger/           snapshots of (path, size, mtime) of loaded files
     _staging/<id>/     parsed lines of one load, removed when the load ends
+    _compaction/       copies of months while their files are merged
 
 A load parses each chosen line exactly once into a staging table; the five
 tables and the quarantine are then cheap column-pruned projections of it.
@@ -45,6 +46,7 @@ from ..operators.tables import BUILDERS, TABLE_NAMES
 from ..sources import fs
 from ..sources import ledger as L
 from ..sources.manifest import file_manifest, list_log_files, read_log_lines
+from . import compacting
 
 TABLE_SCHEMAS = {
     "runs": ("play_id string, ts timestamp, host string, victory boolean, ascension_level int, "
@@ -80,6 +82,11 @@ class LoadStopped(RuntimeError):
     """Raised by a load asked to stop part-way (used to exercise restarts)."""
 
 
+def compact_warehouse(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Merge the small files of all finished loads (see :mod:`.compacting`)."""
+    return compacting.compact(spark, wh.root, L.snapshot_number(spark, wh.ledger_dir))
+
+
 def read_table(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
     """One warehouse table (empty when it was never written)."""
     if not fs.exists(spark, wh.table(name)):
@@ -118,6 +125,7 @@ def _write_outputs(stage: DataFrame, wh: Warehouse, replaced: list[str] | None =
                                     F.col("raw_text").alias("text"),
                                     "year", "month"))
     spark = stage.sparkSession
+    compacting.finish_stopped(spark, wh.root)
     for name in OUTPUTS:
         held = lambda: {k: v for pattern in replaced or [] for k, v in fs.first_files(spark, f"{wh.table(name)}/{pattern}").items()}
         before = held()
