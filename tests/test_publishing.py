@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from runlens import jobs
 from runlens.operators import reports as R
 from runlens.plans import publishing as P
@@ -53,6 +55,21 @@ def test_preview_of_empty_report(spark):
     assert [tuple(r) for r in rows] == [("Pack Win Rate", 0, None, None)]
 
 
+def test_preview_works_out_a_report_once(spark, tmp_path):
+    seen = tmp_path / "seen"
+
+    def noted(n):
+        with open(seen, "a") as out:
+            out.write(f"{n}\n")
+        return n
+
+    # The first ten rows lie in several partitions.
+    report = spark.range(0, 25, numPartitions=8).select(F.udf(noted, "long")("id").alias("total"))
+    rows = P.preview({"report_pack_win": report}).collect()
+    assert [tuple(r) for r in rows] == [("Pack Win Rate", 25, k, [str(k)]) for k in range(10)]
+    assert len(seen.read_text().split()) == 25
+
+
 def test_preview_job_writes_nothing(spark, sf0001):
     from runlens import jobs
     from runlens.session import checkpoint_root
