@@ -69,6 +69,14 @@ def test_audit_counts_doubled_and_missing_rows(spark, tmp_path):
     assert found["master_deck", 1] == (6, 9, 0, 3) and found["cards", 3] == (5, 0, 5, 0)
 
 
+def test_differences_count_repeats_and_places_of_null(spark, tmp_path):
+    table = lambda *rows: spark.createDataFrame(rows, "play_id string, a string, b string, month int")
+    expected = table(("x", "1", None, 1), ("x", "2", "2", 1), ("x", "2", "2", 1), (None, "3", None, 1), ("y", "4", "4", None))
+    held = table(("x", None, "1", 1), ("x", "2", "2", 1), (None, "3", None, 1), (None, "3", None, 1), ("y", "4", "4", None))
+    found = auditing.count_differences(expected, held, ["month"], "play_id", str(tmp_path / "sums")).collect()
+    assert {tuple(r) for r in found} == {(1, 4, 4, 2, 2), (None, 1, 1, 0, 0)}
+
+
 def test_unique_runs_keep_the_latest_post(spark, tmp_path):
     days = {"z/2024/01/09": (1, [run("g", playtime=9), run("g", playtime=8), run(""), run("")]),
             "a/2024/01/10": (1, [run("g", playtime=1), run("g", playtime=2), run(None), "oops"]), "b/2023/12/31": (1, [run("g"), run("h")])}
