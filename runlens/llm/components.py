@@ -35,6 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     before, now = None, mark(edges)
     while now != before:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        edges = tables.stored(_to_lowest(_to_lowest(both, larger=True), larger=False), "links")
+        # written in between, as the second operation reads the result of the first several times
+        to_larger = tables.stored(_to_lowest(both, larger=True), "links")
+        edges = tables.stored(_to_lowest(to_larger, larger=False), "links")
         before, now = now, mark(edges)
     return edges.select(F.col("u").alias("doc_id"), F.col("v").alias("component_id"))
