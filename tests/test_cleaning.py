@@ -5,8 +5,10 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from runlens import jobs
+from runlens.functions.json import merge_repeated_keys
 from runlens.operators.normalize import normalize_events
 from runlens.plans import cleaning as Cl
 from runlens.sources import tables as S
@@ -119,3 +121,11 @@ def test_second_pass_keeps_skipped_files(spark, tmp_path):
     assert read() == {("c/2024/01/01", 1, True), ("c/2024/01/02", 3, False)}
     Cl.run_cleaning(now, changed, f"{root}/ledger", root)  # nothing to clean
     assert read() == {("c/2024/01/01", 1, True), ("c/2024/01/02", 3, False)}
+
+
+def test_only_texts_that_repeat_a_key_are_rewritten(spark):
+    # Made-up lines for the test: a key may return in another object, not in its own.
+    texts = ['{"a": 1.50, "b": [{"a": 2}, {"a": 3}]}', '{"b": [{"a": 1, "c": 2, "a": "\\u00e9"}]}', "[NaN, 7]", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "at int, text string")
+    found = dict(rows.select("at", merge_repeated_keys(F.col("text"))).collect())
+    assert found == {0: None, 1: '{"b":[{"a":"é","c":2}]}', 2: None, 3: None}
