@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,8 +76,8 @@ def answered(questions: pa.Table, sizes: np.ndarray, values: np.ndarray, fresh:
 
 def answers_of(answers: pa.Table, step: int, kind: type) -> np.ndarray:
     """What all shares answered to one step of a block, in order of its keys."""
-    rows = sorted((s, d) for s, t, d in zip(*(answers[n].to_pylist() for n in ("share", "step", "data"))) if t == step)
-    return np.frombuffer(b"".join(d for _, d in rows), kind)
+    rows = answers.filter(pc.equal(answers["step"], step)).select(["share", "data"]).sort_by("share")
+    return np.frombuffer(b"".join(rows["data"].to_pylist()), kind)
 
 
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES, share_bytes: int = SHARE_BYTES) -> tuple[DataFrame, Shares]:

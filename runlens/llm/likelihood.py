@@ -74,6 +74,19 @@ def _totals(questions: pa.Table) -> pa.Table:
     return pa.concat_tables(parts)
 
 
+def placed(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each key its value, given one for each distinct key in ascending
+    order. Holds fewer arrays at once than the inverse of ``np.unique``."""
+    order = np.argsort(keys)
+    ranked = keys[order]
+    begins = np.ones(len(keys), bool)
+    begins[1:] = ranked[1:] != ranked[:-1]
+    del ranked
+    out = np.empty(len(keys), values.dtype)
+    out[order] = np.repeat(values, np.diff(np.flatnonzero(begins), append=len(keys)))
+    return out
+
+
 def count_words(docs: DataFrame, trained: Column, block_bytes: int = BLOCK_BYTES,
                 share_bytes: int = exchange.SHARE_BYTES) -> DataFrame:
     """For every text the counts, among the rows where ``trained`` holds, of
@@ -94,9 +107,10 @@ def count_words(docs: DataFrame, trained: Column, block_bytes: int = BLOCK_BYTES
 
     def look_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, columns = Tokens(rows, shares), []
-        for step, keys in enumerate(tokens.steps()):
-            _, place = np.unique(keys, return_inverse=True)
-            columns.append(pa.ListArray.from_arrays(pa.array(tokens.first, pa.int32()), exchange.answers_of(answers, step, TOTAL)[place]))
+        for keys in tokens.steps():
+            counts = placed(keys, exchange.answers_of(answers, len(columns), TOTAL))
+            columns.append(pa.ListArray.from_arrays(pa.array(tokens.first, pa.int32()), counts))
+            del keys, counts  # before the next step makes its own
         fresh = sum(f for f, s in zip(answers["fresh"].to_pylist(), answers["step"].to_pylist()) if s == 0)
         return pa.table({"doc_id": rows["doc_id"], "trained": rows["trained"], "words": columns[0], "pairs": columns[1],
                          "fresh": pa.array([fresh] + [0] * (len(rows) - 1), pa.int64())})
