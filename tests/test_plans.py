@@ -5,6 +5,7 @@ import pytest
 
 from runlens import jobs
 from runlens.operators import insights as I
+from runlens.operators import tables as T
 from runlens.plans import loading as Ld
 from runlens.session import scratch_path
 from runlens.sources import tables as S
@@ -34,6 +35,20 @@ def test_one_parse_per_line(spark, sf0001):
     assert plan.count("concat([,") == 1
 
 
+def test_card_rows_are_made_in_compiled_code(spark):
+    events = spark.createDataFrame(
+        [("a", 2024, 1, [("x+1", ["y", None]), ("skip", None), (None, ["z"])], ["x+2", None]),
+         ("b", 2024, 1, None, ["w"]), ("c", 2024, 1, [("v", [])], None), ("d", 2024, 1, None, None)],
+        "play_id string, year int, month int, card_choices array<struct<picked:string,not_picked:array<string>>>, master_deck array<string>")
+    cards = T.cards(events)
+    # Spark interprets functions that it calls for each element of a list.
+    assert "lambda" not in _plan(cards)
+    rows = [tuple(r) for r in cards.select("play_id", "context", "card_id", "picked").collect()]
+    assert sorted(rows, key=str) == sorted([
+        ("a", "choice", "x", True), ("a", "choice", "y", False), ("a", "choice", None, False), ("a", "choice", "z", False),
+        ("a", "final", "x", None), ("a", "final", None, None), ("b", "final", "w", None), ("c", "choice", "v", True)], key=str)
+
+
 def test_warehouse_reads_push_filters_and_prune(spark, sf0001):
     wh = Ld.Warehouse(scratch_path(spark, "wh"))
     Ld.full_load(S.run_lines(spark, sf0001), S.log_files(spark, sf0001), wh)
